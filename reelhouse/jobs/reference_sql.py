@@ -15,6 +15,16 @@ from pathlib import Path
 _DIR = Path(__file__).with_name("sql")
 
 
+def warehouse_views_sql() -> str:
+    """The WITH clause restating the warehouse over the raw tables."""
+    return (_DIR / "_warehouse_views.sql").read_text()
+
+
+def with_warehouse_views(select: str) -> str:
+    """A complete query: the warehouse views followed by ``select``."""
+    return f"{warehouse_views_sql()}\n{select}"
+
+
 def reference_sql_names() -> list[str]:
     """Jobs that have reference SQL."""
     return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
@@ -22,5 +32,4 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for job ``name``."""
-    views = (_DIR / "_warehouse_views.sql").read_text()
-    return f"{views}\n{(_DIR / f'{name}.sql').read_text()}"
+    return with_warehouse_views((_DIR / f"{name}.sql").read_text())

@@ -23,31 +23,46 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def scan_movies(
-    spark: SparkSession, path: str, tokens: Sequence[str] = MISSING_VALUE_TOKENS
-) -> DataFrame:
-    """Catalogue lines with missing-value tokens in title and genres nulled."""
-    df = conform(spark.read.parquet(path), schemas.MOVIES)
+def normalize_movies(df: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
+    """Conform catalogue lines and null the missing-value tokens in title and genres."""
+    df = conform(df, schemas.MOVIES)
     return df.withColumns({
         "title": null_if_missing("title", tokens),
         "genres": null_if_missing("genres", tokens),
     })
 
 
-def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Rating events with NaN ratings nulled; repeats and off-scale values kept."""
-    df = conform(spark.read.parquet(path), schemas.RATINGS)
+def normalize_ratings(df: DataFrame) -> DataFrame:
+    """Conform rating events and null NaN ratings; works on batch and streaming frames."""
+    df = conform(df, schemas.RATINGS)
     return df.withColumn(
         "rating", F.when(F.isnan("rating"), F.lit(None).cast("double")).otherwise(F.col("rating"))
     )
 
 
+def normalize_tags(df: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
+    """Conform tag events and null missing-value tokens; other text kept byte for byte."""
+    df = conform(df, schemas.TAGS)
+    return df.withColumn("tag", null_if_missing("tag", tokens))
+
+
+def scan_movies(
+    spark: SparkSession, path: str, tokens: Sequence[str] = MISSING_VALUE_TOKENS
+) -> DataFrame:
+    """Catalogue lines with missing-value tokens in title and genres nulled."""
+    return normalize_movies(spark.read.parquet(path), tokens)
+
+
+def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Rating events with NaN ratings nulled; repeats and off-scale values kept."""
+    return normalize_ratings(spark.read.parquet(path))
+
+
 def scan_tags(
     spark: SparkSession, path: str, tokens: Sequence[str] = MISSING_VALUE_TOKENS
 ) -> DataFrame:
     """Tag events with missing-value tokens nulled; other text kept byte for byte."""
-    df = conform(spark.read.parquet(path), schemas.TAGS)
-    return df.withColumn("tag", null_if_missing("tag", tokens))
+    return normalize_tags(spark.read.parquet(path), tokens)
 
 
 @dataclass(frozen=True)
@@ -63,6 +78,20 @@ class Sources:
         keep = F.col("batch_no") == F.lit(batch_no)
         return Sources(self.movies.where(keep), self.ratings.where(keep), self.tags.where(keep))
 
+    @staticmethod
+    def only_movies(movies: DataFrame) -> Sources:
+        """A catalogue delivery with no events."""
+        spark = movies.sparkSession
+        return Sources(movies, spark.createDataFrame([], schemas.RATINGS),
+                       spark.createDataFrame([], schemas.TAGS))
+
+    @staticmethod
+    def only_ratings(ratings: DataFrame) -> Sources:
+        """Rating events with no catalogue lines or tags."""
+        spark = ratings.sparkSession
+        return Sources(spark.createDataFrame([], schemas.MOVIES), ratings,
+                       spark.createDataFrame([], schemas.TAGS))
+
     def deliveries(self, up_to: int) -> Sources:
         """Rows of deliveries 1 to ``up_to``."""
         keep = F.col("batch_no") <= F.lit(up_to)
