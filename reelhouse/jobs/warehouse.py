@@ -99,7 +99,7 @@ def read_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_genre_key_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dim_movie row each movie's facts point at."""
     wh = loaded_warehouse(spark, tables_dir)
-    return model.last_genre_key_per_movie(wh.table("dim_movie"))
+    return model.last_genre_key_per_movie(wh.table("dim_movie"), wh.row_count("dim_movie"))
 
 
 def insert_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from reelhouse.plans.model import tag_lookups
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.tables import Sources
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _clean_rating(df: DataFrame):
@@ -93,7 +95,7 @@ def write_quarantine(clean_tags: DataFrame, wh: Warehouse, path: str) -> DataFra
 def catalogue_title_conflicts(filled_movies: DataFrame) -> DataFrame:
     """Movies delivered with two or more distinct titles: kept and latest title."""
     per_movie = filled_movies.groupBy("movie_id").agg(
-        _N.alias("n_lines"),
+        _n().alias("n_lines"),
         F.countDistinct("title").alias("n_titles"),
         F.min_by("title", "src_line").alias("kept_title"),
         F.max_by("title", "src_line").alias("latest_title"),
@@ -109,7 +111,7 @@ def namesake_titles(dim_movie: DataFrame) -> DataFrame:
     """
     pairs = dim_movie.select("title", "movie_id").distinct()
     per_title = pairs.groupBy("title").agg(
-        _N.alias("n_movies"), F.array_sort(F.collect_list("movie_id")).alias("movie_ids")
+        _n().alias("n_movies"), F.array_sort(F.collect_list("movie_id")).alias("movie_ids")
     )
     return per_title.where(F.col("n_movies") >= 2)
 
@@ -117,14 +119,14 @@ def namesake_titles(dim_movie: DataFrame) -> DataFrame:
 def repeated_rating_rows(clean_ratings: DataFrame) -> DataFrame:
     """Rating events present more than once, and in how many deliveries."""
     per_event = clean_ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(
-        _N.alias("n_rows"), F.countDistinct("batch_no").alias("n_deliveries")
+        _n().alias("n_rows"), F.countDistinct("batch_no").alias("n_deliveries")
     )
     return per_event.where(F.col("n_rows") >= 2)
 
 
 def rating_value_audit(clean_ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value, flagged on or off the half-star scale."""
-    per_value = clean_ratings.groupBy("rating").agg(_N.alias("n_rows"))
+    per_value = clean_ratings.groupBy("rating").agg(_n().alias("n_rows"))
     return per_value.withColumn("on_scale", on_half_star_scale("rating")).orderBy("rating")
 
 

@@ -11,8 +11,10 @@ on facts does too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +42,14 @@ from reelhouse.sources.tables import Sources
 # Tables emptied by a reset, facts first.  The tag dimension keeps its rows.
 RESET_TABLES = ("fact_rating", "fact_tag", "dim_movie", "dim_user", "dim_date")
 
+T = TypeVar("T")
+
+
+def _concurrently(tasks: list[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions as concurrent jobs from driver threads."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
 
 @dataclass(frozen=True)
 class LoadOutcome:
@@ -53,12 +63,13 @@ def load_dimensions(wh: Warehouse, sources: Sources, load_name: str) -> int:
     """Insert the absent members of all four dimensions in one commit."""
     require_movie_ids(sources.movies)
     c = clean(sources)
-    segments = [
-        insert_if_absent(wh, "dim_movie", build_dim_movie(c.movies), MOVIE_MEMBER_ORDER, load_name),
-        insert_if_absent(wh, "dim_user", build_dim_user(c.ratings), None, load_name),
-        insert_if_absent(wh, "dim_tag", build_dim_tag(c.tags), None, load_name),
-        insert_if_absent(wh, "dim_date", build_dim_date(c.ratings), None, load_name),
-    ]
+    wh.log()
+    segments = _concurrently([
+        lambda: insert_if_absent(wh, "dim_movie", build_dim_movie(c.movies), MOVIE_MEMBER_ORDER, load_name),
+        lambda: insert_if_absent(wh, "dim_user", build_dim_user(c.ratings), None, load_name),
+        lambda: insert_if_absent(wh, "dim_tag", build_dim_tag(c.tags), None, load_name),
+        lambda: insert_if_absent(wh, "dim_date", build_dim_date(c.ratings), None, load_name),
+    ])
     return wh.commit(load_name, STEP_DIMENSIONS, [s for s in segments if s.rows > 0])
 
 
@@ -78,12 +89,15 @@ def load_facts(wh: Warehouse, sources: Sources, load_name: str) -> int:
     neither is visible until the commit, so a stop part-way leaves only
     unreferenced files.
     """
-    keyed = {
-        name: assign_keys(rows, "tagging_id" if name == "fact_tag" else "rating_id",
-                          start=wh.next_key(name))
-        for name, rows in fact_rows(wh, sources).items()
-    }
-    segments: list[Segment] = [wh.write_keyed(name, k, load_name) for name, k in keyed.items()]
+    rows = fact_rows(wh, sources)
+    ids = {"fact_rating": "rating_id", "fact_tag": "tagging_id"}
+    keyed = dict(zip(rows, _concurrently([
+        (lambda name=name: assign_keys(rows[name], ids[name], start=wh.next_key(name)))
+        for name in rows
+    ])))
+    segments: list[Segment] = _concurrently([
+        (lambda name=name: wh.write_keyed(name, keyed[name], load_name)) for name in keyed
+    ])
     return wh.commit(load_name, STEP_FACTS, [s for s in segments if s.rows > 0])
 
 

@@ -90,24 +90,27 @@ def build_dim_date(clean_ratings: DataFrame) -> DataFrame:
     return calendar_parts(days, "date")
 
 
-def last_genre_key_per_movie(dim_movie: DataFrame) -> DataFrame:
-    """The one dim_movie row per movie that its facts point at.
+def rating_genre_keys(dim_movie: DataFrame) -> DataFrame:
+    """(movie_id, movie_key) of the one dim_movie row per movie that its facts point at.
 
     Keys of a movie's genre rows grow with the genre's first appearance, so
-    the largest key is the genre listed last.
+    the largest key is the genre listed last.  A plain ``max`` of a long
+    keeps this a hash aggregate.
     """
-    last = F.max(F.struct("movie_key", "genre", "title")).alias("last")
-    return dim_movie.groupBy("movie_id").agg(last).select(
-        "movie_id",
-        F.col("last.movie_key").alias("movie_key"),
-        F.col("last.genre").alias("genre"),
-        F.col("last.title").alias("title"),
+    return dim_movie.groupBy("movie_id").agg(F.max("movie_key").alias("movie_key"))
+
+
+def last_genre_key_per_movie(dim_movie: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Each movie's rating genre row: movie_id, movie_key, genre and title."""
+    rows = dim_movie.select("movie_key", "genre", "title")
+    return lookup(rating_genre_keys(dim_movie), rows, "movie_key", "inner", row_bound).select(
+        "movie_id", "movie_key", "genre", "title"
     )
 
 
 def movie_key_map(wh: Warehouse) -> DataFrame:
     """(movie_id, movie_key) of each movie's rating genre row."""
-    return last_genre_key_per_movie(wh.table("dim_movie")).select("movie_id", "movie_key")
+    return rating_genre_keys(wh.table("dim_movie"))
 
 
 def resolve_ratings(clean_ratings: DataFrame, wh: Warehouse) -> DataFrame:

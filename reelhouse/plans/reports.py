@@ -20,7 +20,9 @@ from reelhouse.operators.joins import bounded_broadcast, lookup
 from reelhouse.plans.model import last_genre_key_per_movie
 from reelhouse.plans.warehouse import Warehouse
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _dim(wh: Warehouse, name: str, *cols: str) -> DataFrame:
@@ -30,7 +32,7 @@ def _dim(wh: Warehouse, name: str, *cols: str) -> DataFrame:
 def _ratings_by_movie_key(wh: Warehouse, *extra: str) -> DataFrame:
     """fact_rating pre-aggregated per movie_key (and extra keys): n, sum."""
     return wh.table("fact_rating").groupBy("movie_key", *extra).agg(
-        _N.alias("n"), F.sum("rating").alias("s")
+        _n().alias("n"), F.sum("rating").alias("s")
     )
 
 
@@ -55,7 +57,7 @@ def genre_summary(wh: Warehouse) -> DataFrame:
 
 
 def year_counts(wh: Warehouse) -> DataFrame:
-    per_day = wh.table("fact_rating").groupBy("date_key").agg(_N.alias("n"))
+    per_day = wh.table("fact_rating").groupBy("date_key").agg(_n().alias("n"))
     dated = per_day.join(_dim(wh, "dim_date", "date_key", "year"), "date_key")
     return dated.groupBy("year").agg(F.sum("n").alias("n_ratings"))
 
@@ -106,19 +108,19 @@ def popular_low_rated(wh: Warehouse, count_above: int = 50, avg_below: float = 3
 
 def most_active_users(wh: Warehouse, k: int = 10) -> DataFrame:
     """Users with the most ratings, by source user id."""
-    per_user = wh.table("fact_rating").groupBy("user_key").agg(_N.alias("n_ratings"))
+    per_user = wh.table("fact_rating").groupBy("user_key").agg(_n().alias("n_ratings"))
     users = per_user.join(_dim(wh, "dim_user", "user_key", "user_id"), "user_key")
     return top_k(users.select("user_id", "n_ratings"), "n_ratings", "user_id", k)
 
 
 def rating_distribution(wh: Warehouse) -> DataFrame:
     """Ratings per exact rating value, in value order."""
-    dist = wh.table("fact_rating").groupBy("rating").agg(_N.alias("n_ratings"))
+    dist = wh.table("fact_rating").groupBy("rating").agg(_n().alias("n_ratings"))
     return order_by(dist, None, "rating")
 
 
 def tag_counts(wh: Warehouse) -> DataFrame:
-    per_key = wh.table("fact_tag").groupBy("tag_key").agg(_N.alias("n_uses"))
+    per_key = wh.table("fact_tag").groupBy("tag_key").agg(_n().alias("n_uses"))
     return per_key.join(_dim(wh, "dim_tag", "tag_key", "tag"), "tag_key").select("tag", "n_uses")
 
 
@@ -135,7 +137,7 @@ def tag_average_rating(wh: Warehouse) -> DataFrame:
     facts are aggregated per movie key first, so the join is between two
     aggregates rather than the many-to-many pairs themselves.
     """
-    w = wh.table("fact_tag").groupBy("tag_key", "movie_key").agg(_N.alias("w"))
+    w = wh.table("fact_tag").groupBy("tag_key", "movie_key").agg(_n().alias("w"))
     r = _ratings_by_movie_key(wh)
     pairs = w.join(r, "movie_key")
     per_tag = pairs.groupBy("tag_key").agg(
@@ -190,7 +192,7 @@ def ratings_enriched(wh: Warehouse) -> DataFrame:
 
 def ratings_per_day(wh: Warehouse) -> DataFrame:
     """Stored ratings per UTC day, in date order."""
-    per_key = wh.table("fact_rating").groupBy("date_key").agg(_N.alias("n_ratings"))
+    per_key = wh.table("fact_rating").groupBy("date_key").agg(_n().alias("n_ratings"))
     dated = per_key.join(_dim(wh, "dim_date", "date_key", "date"), "date_key")
     return order_by(dated.select("date", "n_ratings"), None, "date")
 
@@ -202,7 +204,7 @@ def top_rating_days(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def ratings_per_quarter(wh: Warehouse) -> DataFrame:
     """Rating volume per year and quarter, in time order."""
-    per_key = wh.table("fact_rating").groupBy("date_key").agg(_N.alias("n"))
+    per_key = wh.table("fact_rating").groupBy("date_key").agg(_n().alias("n"))
     dated = per_key.join(_dim(wh, "dim_date", "date_key", "year", "quarter"), "date_key")
     out = dated.groupBy("year", "quarter").agg(F.sum("n").alias("n_ratings"))
     return order_by(out, None, ["year", "quarter"])
@@ -211,7 +213,7 @@ def ratings_per_quarter(wh: Warehouse) -> DataFrame:
 def movie_rating_stats(wh: Warehouse) -> DataFrame:
     """Per source movie id: count, distinct raters, mean, minimum and maximum."""
     per_key_user = wh.table("fact_rating").groupBy("movie_key", "user_key").agg(
-        _N.alias("n"), F.sum("rating").alias("s"),
+        _n().alias("n"), F.sum("rating").alias("s"),
         F.min("rating").alias("lo"), F.max("rating").alias("hi"),
     )
     movies = per_key_user.join(_dim(wh, "dim_movie", "movie_key", "movie_id"), "movie_key")
@@ -231,7 +233,7 @@ def movie_rating_stats(wh: Warehouse) -> DataFrame:
 def user_rating_summary(wh: Warehouse, count_above: int = 50, avg_below: float = 3.0) -> DataFrame:
     """Per user: count and mean, flagging heavy raters with a low mean."""
     per_key = wh.table("fact_rating").groupBy("user_key").agg(
-        _N.alias("n_ratings"), F.avg("rating").alias("avg_rating")
+        _n().alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
     users = per_key.join(_dim(wh, "dim_user", "user_key", "user_id"), "user_key")
     return users.select(
@@ -259,7 +261,7 @@ def genre_year_trend(wh: Warehouse) -> DataFrame:
 
 def rating_distribution_per_genre(wh: Warehouse) -> DataFrame:
     """Ratings per exact value within each rating genre."""
-    per_key = wh.table("fact_rating").groupBy("movie_key", "rating").agg(_N.alias("n"))
+    per_key = wh.table("fact_rating").groupBy("movie_key", "rating").agg(_n().alias("n"))
     out = per_key.join(_dim(wh, "dim_movie", "movie_key", "genre"), "movie_key")
     out = out.groupBy("genre", "rating").agg(F.sum("n").alias("n_ratings"))
     return order_by(out, None, ["genre", "rating"])
@@ -267,7 +269,7 @@ def rating_distribution_per_genre(wh: Warehouse) -> DataFrame:
 
 def tag_usage_per_year(wh: Warehouse) -> DataFrame:
     """Stored tag events per exact tag text and UTC year."""
-    per_key = wh.table("fact_tag").groupBy("tag_key", "date_key").agg(_N.alias("n"))
+    per_key = wh.table("fact_tag").groupBy("tag_key", "date_key").agg(_n().alias("n"))
     out = per_key.join(_dim(wh, "dim_date", "date_key", "year"), "date_key")
     out = out.groupBy("tag_key", "year").agg(F.sum("n").alias("n_uses"))
     out = out.join(_dim(wh, "dim_tag", "tag_key", "tag"), "tag_key")
@@ -276,12 +278,12 @@ def tag_usage_per_year(wh: Warehouse) -> DataFrame:
 
 def most_tagged_movies(wh: Warehouse, k: int = 10) -> DataFrame:
     """Movies with the most stored tag events, with their number of distinct tags."""
-    per_key = wh.table("fact_tag").groupBy("movie_key", "tag_key").agg(_N.alias("n"))
+    per_key = wh.table("fact_tag").groupBy("movie_key", "tag_key").agg(_n().alias("n"))
     ids = per_key.join(_dim(wh, "dim_movie", "movie_key", "movie_id"), "movie_key")
     per_movie = ids.groupBy("movie_id").agg(
         F.sum("n").alias("n_tag_events"), F.countDistinct("tag_key").alias("n_distinct_tags")
     )
-    titles = last_genre_key_per_movie(wh.table("dim_movie")).select("movie_id", "title")
+    titles = last_genre_key_per_movie(wh.table("dim_movie"), wh.row_count("dim_movie")).select("movie_id", "title")
     named = lookup(per_movie, titles, "movie_id", "left", wh.row_count("dim_movie"))
     ranked = top_k(named.select("movie_id", "title", "n_tag_events", "n_distinct_tags"),
                    "n_tag_events", "movie_id", k)
@@ -290,8 +292,8 @@ def most_tagged_movies(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def movie_pair_counts(wh: Warehouse) -> DataFrame:
     """Per movie: tag events, ratings and the pairs their join on the movie key yields."""
-    t = wh.table("fact_tag").groupBy("movie_key").agg(_N.alias("t"))
-    r = wh.table("fact_rating").groupBy("movie_key").agg(_N.alias("r"))
+    t = wh.table("fact_tag").groupBy("movie_key").agg(_n().alias("t"))
+    r = wh.table("fact_rating").groupBy("movie_key").agg(_n().alias("r"))
     both = t.join(r, "movie_key").join(_dim(wh, "dim_movie", "movie_key", "movie_id"), "movie_key")
     return both.groupBy("movie_id").agg(
         F.sum("t").alias("n_tag_events"),
@@ -312,7 +314,7 @@ def approx_median_rating_per_title(wh: Warehouse, count_above: int = 50,
         _dim(wh, "dim_movie", "movie_key", "title"), "movie_key"
     )
     out = titled.groupBy("title").agg(
-        _N.alias("n_ratings"),
+        _n().alias("n_ratings"),
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
     )
     return out.where(F.col("n_ratings") > count_above)
@@ -324,7 +326,7 @@ def approx_rating_quartiles_per_genre(wh: Warehouse, accuracy: int = 10000) -> D
         _dim(wh, "dim_movie", "movie_key", "genre"), "movie_key"
     )
     out = genred.groupBy("genre").agg(
-        _N.alias("n_ratings"),
+        _n().alias("n_ratings"),
         F.percentile_approx("rating", [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
     return out.select(
@@ -337,7 +339,7 @@ def approx_raters_per_year(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Exact rating count and estimated distinct raters per UTC year."""
     dated = wh.table("fact_rating").join(_dim(wh, "dim_date", "date_key", "year"), "date_key")
     out = dated.groupBy("year").agg(
-        _N.alias("n_ratings"),
+        _n().alias("n_ratings"),
         F.approx_count_distinct("user_key", rsd).cast("double").alias("approx_users"),
     )
     return order_by(out, None, "year")
@@ -346,7 +348,7 @@ def approx_raters_per_year(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
 def approx_taggers_per_tag(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Exact event count and estimated distinct taggers per exact tag text."""
     per_key = wh.table("fact_tag").groupBy("tag_key").agg(
-        _N.alias("n_uses"),
+        _n().alias("n_uses"),
         F.approx_count_distinct("user_key", rsd).cast("double").alias("approx_users"),
     )
     named = per_key.join(_dim(wh, "dim_tag", "tag_key", "tag"), "tag_key")
