@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.common import cleaned, sources
 from reelhouse.operators import cleaning as ops
 from reelhouse.plans import audits
-from reelhouse.plans.model import build_dim_movie
+from reelhouse.plans import model
 
 
 def scan_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def catalogue_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def namesake_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles shared by several movies of the movie dimension."""
-    members = build_dim_movie(cleaned(spark, tables_dir).movies)
+    members = model.build_dim_movie(cleaned(spark, tables_dir).movies)
     return audits.namesake_titles(members)
 
 
