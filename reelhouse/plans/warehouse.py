@@ -12,7 +12,8 @@ files that no reader sees, and a rerun writes fresh segments instead of
 appending twice.  Dimensions and facts of one load are committed in two
 steps, dimensions first, which mirrors the order a relational loader uses.
 Nothing is ever deleted: a reset commits a marker that hides earlier
-segments.
+segments, and compaction commits the marker together with one rewritten
+segment.
 
 The log records each segment's row count and key range, so table sizes
 (used to bound broadcasts) and the next surrogate key come from metadata
@@ -37,6 +38,7 @@ from reelhouse.schemas import TABLE_ORDER, TABLES
 
 LOG_SCHEMA = T.StructType([
     T.StructField("commit_no", T.LongType()),
+    T.StructField("entry_no", T.IntegerType()),
     T.StructField("load_name", T.StringType()),
     T.StructField("step", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -50,6 +52,7 @@ STEP_CREATE = "create"
 STEP_DIMENSIONS = "dimensions"
 STEP_FACTS = "facts"
 STEP_RESET = "reset"
+STEP_COMPACT = "compact"
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[tuple] | None = None
+        self._last_commit: int | None = None
 
     # ----------------------------------------------------------------- log
     @classmethod
@@ -103,58 +107,69 @@ class Warehouse:
                 .collect()
             )
         except AnalysisException:
-            return []
-        return sorted(tuple(r) for r in rows)
+            rows = []
+        self._last_commit = max((r.commit_no for r in rows), default=None)
+        # Records in commit and entry order, without those two numbers.
+        return [tuple(r)[2:] for r in sorted(rows, key=lambda r: (r.commit_no, r.entry_no))]
 
     def log(self) -> list[tuple]:
-        """All commit records, oldest first (cached until the next commit)."""
+        """All commit records in commit order.
+
+        Read once per handle; this handle's own commits extend the cached copy,
+        so a long run of small commits never re-reads the whole log.
+        """
         if self._log is None:
             self._log = self._read_log()
         return self._log
 
-    def commit(self, load_name: str, step: str, segments: Iterable[Segment]) -> int:
-        """Make the given segments visible in one commit; returns its number."""
+    def commit(self, load_name: str, step: str, entries: Iterable[Segment]) -> int:
+        """Apply the entries, in order, as one commit; returns its number.
+
+        An entry with a segment adds it to its table; an entry without one
+        under the reset or compact step hides the table's earlier segments.
+        """
         log = self.log()
-        commit_no = (max(r[0] for r in log) + 1) if log else 0
+        commit_no = 0 if self._last_commit is None else self._last_commit + 1
         rows = [
-            (commit_no, load_name, step, s.table_name, s.segment, s.rows, s.first_key, s.last_key)
-            for s in segments
+            (commit_no, i, load_name, step, s.table_name, s.segment, s.rows, s.first_key, s.last_key)
+            for i, s in enumerate(entries)
         ]
         if not rows:
-            rows = [(commit_no, load_name, step, None, None, 0, 0, 0)]
+            rows = [(commit_no, 0, load_name, step, None, None, 0, 0, 0)]
         (
             self.spark.createDataFrame(rows, LOG_SCHEMA)
             .coalesce(1)
             .write.json(f"{self.root}/_log/{commit_no:08d}-{uuid.uuid4().hex[:8]}")
         )
-        self._log = None
+        self._log = log + [r[2:] for r in rows]
+        self._last_commit = commit_no
         return commit_no
 
     def _since_last_reset(self) -> list[tuple]:
         log = self.log()
-        last = max((i for i, r in enumerate(log) if r[2] == STEP_RESET), default=-1)
+        last = max((i for i, r in enumerate(log) if r[1] == STEP_RESET), default=-1)
         return log[last + 1:]
 
     def completed_steps(self, load_name: str) -> set[str]:
         """Steps of ``load_name`` committed since the last reset."""
-        return {r[2] for r in self._since_last_reset() if r[1] == load_name}
+        return {r[1] for r in self._since_last_reset() if r[0] == load_name}
 
     def load_names(self) -> list[str]:
         """Loads with a committed step since the last reset, in commit order."""
         seen: dict[str, None] = {}
         for r in self._since_last_reset():
-            if r[2] in (STEP_DIMENSIONS, STEP_FACTS):
-                seen.setdefault(r[1], None)
+            if r[1] in (STEP_DIMENSIONS, STEP_FACTS):
+                seen.setdefault(r[0], None)
         return list(seen)
 
     # -------------------------------------------------------------- tables
     def segments(self, table_name: str) -> list[Segment]:
         """Live segments of a table, oldest first."""
         live: list[Segment] = []
-        for _, _, step, table, seg, rows, first, last in self.log():
+        for _, step, table, seg, rows, first, last in self.log():
             if table != table_name:
                 continue
-            if step == STEP_RESET:
+            if seg is None and step in (STEP_RESET, STEP_COMPACT):
                 live = []
             elif seg is not None:
                 live.append(Segment(table, seg, rows, first, last))
@@ -223,6 +238,29 @@ class Warehouse:
         """Hide every row of the given tables; their keys restart at 1."""
         return self.commit("reset", STEP_RESET, [Segment(t, None, 0, 0, 0) for t in tables])
 
+    def compact(self, table_name: str, files: int | None = None) -> int | None:
+        """Rewrite a table's live segments as one segment, in one commit.
+
+        Rows and keys are unchanged; readers see either the old segments or
+        the new one.  Worth running after many small appends, such as a
+        stream's micro-batches.  Returns the commit, or None if there was
+        nothing to merge.
+        """
+        segs = self.segments(table_name)
+        if len(segs) < 2:
+            return None
+        rows = self.table(table_name)
+        if files:
+            rows = rows.repartition(files)
+        first = min(s.first_key for s in segs if s.rows)
+        last = max(s.last_key for s in segs if s.rows)
+        segment = f"compact-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/{table_name}/{segment}")
+        n = sum(s.rows for s in segs)
+        return self.commit("compact", STEP_COMPACT, [
+            Segment(table_name, None, 0, 0, 0), Segment(table_name, segment, n, first, last),
+        ])
+
 
 def insert_if_absent(
     wh: Warehouse,

@@ -127,3 +127,19 @@ def test_incremental_load_resolves_against_what_is_stored(spark, scratch):
     got = sorted((r.movie_id, r.genre, r.rating) for r in fact.collect())
     assert got == [(1, "B", 4.0), (1, "D", 5.0), (5, "C", 2.0)]
     assert wh.row_count("fact_tag") == 1
+
+
+def test_compaction_keeps_rows_and_keys(spark, scratch):
+    src = read_csv_sources(spark, EDGE)
+    wh = Warehouse.create(spark, f"{scratch}/wh")
+    full_load(wh, src)
+    full_load(wh, src, load_name="again")
+    before = keys(wh, "fact_rating", ["rating_id", "date_key", "user_key", "movie_key", "rating"])
+    assert len(wh.segments("fact_rating")) == 2
+    assert wh.compact("fact_rating", files=2) is not None
+    assert len(wh.segments("fact_rating")) == 1
+    assert keys(wh, "fact_rating", ["rating_id", "date_key", "user_key", "movie_key", "rating"]) == before
+    assert wh.next_key("fact_rating") == 17
+    reopened = Warehouse.open(spark, wh.root)
+    assert keys(reopened, "fact_rating", ["rating_id", "date_key", "user_key", "movie_key", "rating"]) == before
+    assert reopened.completed_steps("again") == {"dimensions", "facts"}
