@@ -79,3 +79,8 @@ def repeated_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rating values checked against the half-star scale."""
     return audits.rating_value_audit(cleaned(spark, tables_dir).ratings)
+
+
+def delivery_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rating delivery: received, clean, unknown-movie, repeated and late rows."""
+    return audits.delivery_quality_report(sources(spark, tables_dir))

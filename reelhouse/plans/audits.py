@@ -8,7 +8,7 @@ These jobs make each of those visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ratings import on_half_star_scale
@@ -133,3 +133,43 @@ def rating_value_audit(clean_ratings: DataFrame) -> DataFrame:
 def distinct_movie_genres(filled_movies: DataFrame) -> DataFrame:
     """Distinct (movie id, title, genre) triples after filling and splitting genres."""
     return explode_genres(filled_movies).select("movie_id", "title", "genre").distinct()
+
+
+def delivery_quality_report(sources: Sources) -> DataFrame:
+    """Per rating delivery: rows received, clean, and what a load would do with them.
+
+    ``n_unknown_movie`` counts clean ratings whose movie had no catalogue
+    line in that or an earlier delivery (an incremental load drops them),
+    ``n_repeated`` clean ratings whose event arrived in an earlier delivery
+    (the facts keep both), and ``n_late`` clean ratings older than the newest
+    event of an earlier delivery.  Per-event and per-movie first deliveries
+    are aggregates joined back on their keys, so a repeated event or a hot
+    movie never gathers its rows in one task; the per-delivery cut-offs are
+    one row per delivery.
+    """
+    event = ["user_id", "movie_id", "rating", "ts"]
+    ratings = sources.ratings.withColumn("_clean", _clean_rating(sources.ratings))
+    clean = ratings.where("_clean")
+    first_seen = clean.groupBy(*event).agg(F.min("batch_no").alias("_first_batch"))
+    catalogued = sources.movies.groupBy("movie_id").agg(F.min("batch_no").alias("_movie_batch"))
+    # One row per delivery: the newest event of all earlier deliveries.
+    before = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = clean.groupBy("batch_no").agg(F.max("ts").alias("_newest")).select(
+        "batch_no", F.max("_newest").over(before).alias("_cutoff")
+    )
+    flagged = (
+        ratings.join(first_seen, event, "left")
+        .join(catalogued, "movie_id", "left")
+        .join(F.broadcast(earlier), "batch_no", "left")
+    )
+    def clean_and(cond):
+        return F.count(F.when(F.col("_clean") & cond, 1))
+
+    return flagged.groupBy("batch_no").agg(
+        _n().alias("n_rows"),
+        F.count(F.when(F.col("_clean"), 1)).alias("n_clean"),
+        clean_and(F.col("_movie_batch").isNull() | (F.col("_movie_batch") > F.col("batch_no")))
+        .alias("n_unknown_movie"),
+        clean_and(F.col("_first_batch") < F.col("batch_no")).alias("n_repeated"),
+        clean_and(F.col("ts") < F.col("_cutoff")).alias("n_late"),
+    ).orderBy("batch_no")
