@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.jobs.common import cleaned, fresh_warehouse, loaded_warehouse, sources
 from reelhouse.operators.integrity import integrity_report
+from reelhouse.operators.joins import star_join
 from reelhouse.operators.keys import assign_keys
 from reelhouse.plans import audits, reports
 from reelhouse.plans.load import full_load, incremental_load, reset_warehouse, run_load
@@ -127,19 +128,21 @@ def assign_tag_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating fact, shown with natural values."""
     wh = loaded_warehouse(spark, tables_dir)
-    fact = wh.table("fact_rating")
-    out = fact.join(wh.table("dim_date").select("date_key", "date"), "date_key")
-    out = out.join(wh.table("dim_user").select("user_key", "user_id"), "user_key")
-    out = out.join(wh.table("dim_movie").select("movie_key", "movie_id", "genre"), "movie_key")
+    out = _with_dimension(wh, wh.table("fact_rating"), "dim_date", "date_key", "date")
+    out = _with_dimension(wh, out, "dim_user", "user_key", "user_id")
+    out = _with_dimension(wh, out, "dim_movie", "movie_key", "movie_id", "genre")
     return out.select("rating_id", "date", "user_id", "movie_id", "genre", "rating")
 
 
+def _with_dimension(wh, fact: DataFrame, dim: str, key: str, *cols: str) -> DataFrame:
+    return star_join(fact, wh.table(dim).select(key, *cols), key, wh.row_count(dim))
+
+
 def _fact_tag_natural(wh) -> DataFrame:
-    fact = wh.table("fact_tag")
-    out = fact.join(wh.table("dim_user").select("user_key", "user_id"), "user_key")
-    out = out.join(wh.table("dim_movie").select("movie_key", "movie_id", "genre"), "movie_key")
-    out = out.join(wh.table("dim_date").select("date_key", "date"), "date_key")
-    return out.join(wh.table("dim_tag").select("tag_key", "tag"), "tag_key")
+    out = _with_dimension(wh, wh.table("fact_tag"), "dim_user", "user_key", "user_id")
+    out = _with_dimension(wh, out, "dim_movie", "movie_key", "movie_id", "genre")
+    out = _with_dimension(wh, out, "dim_date", "date_key", "date")
+    return _with_dimension(wh, out, "dim_tag", "tag_key", "tag")
 
 
 def build_fact_tag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def bounded_broadcast(df: DataFrame, row_bound: int | None, max_rows: int = MAX_
     return df
 
 
-def lookup(
+def lookup_keys(
     events: DataFrame,
     key_map: DataFrame,
     on: str | Sequence[str],
@@ -40,3 +40,14 @@ def lookup(
     never multiplies events; a miss leaves nulls with ``how='left'``.
     """
     return events.join(bounded_broadcast(key_map, row_bound, max_rows), on, how)
+
+
+def star_join(
+    fact: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    row_bound: int | None = None,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Inner equi-join of fact rows to the dimension row their key points at."""
+    return fact.join(bounded_broadcast(dimension, row_bound, max_rows), key, "inner")

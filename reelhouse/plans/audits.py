@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.ratings import on_half_star_scale
 from reelhouse.functions.text import is_missing_text
 from reelhouse.operators.cleaning import explode_genres
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup_keys
 from reelhouse.plans.model import tag_lookups
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.tables import Sources
@@ -40,7 +40,7 @@ def load_drop_report(sources: Sources, wh: Warehouse) -> DataFrame:
     spark = wh.spark
     catalogue = sources.movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
     ratings = sources.ratings.withColumn("_clean", _clean_rating(sources.ratings))
-    ratings = lookup(ratings, catalogue, "movie_id", "left", wh.row_count("dim_movie"))
+    ratings = lookup_keys(ratings, catalogue, "movie_id", "left", wh.row_count("dim_movie"))
     r = ratings.agg(
         F.count(F.when(~F.col("_clean"), 1)).alias("missing_value"),
         F.count(F.when(F.col("_clean") & F.col("_known").isNull(), 1)).alias("unknown_movie"),

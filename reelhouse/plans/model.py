@@ -21,7 +21,8 @@ from reelhouse.operators.cleaning import (
     fill_missing_movie_fields,
     with_event_date,
 )
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup_keys
+from reelhouse.operators.keys import keep_resolved
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.tables import Sources
 
@@ -103,7 +104,7 @@ def rating_genre_keys(dim_movie: DataFrame) -> DataFrame:
 def last_genre_key_per_movie(dim_movie: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Each movie's rating genre row: movie_id, movie_key, genre and title."""
     rows = dim_movie.select("movie_key", "genre", "title")
-    return lookup(rating_genre_keys(dim_movie), rows, "movie_key", "inner", row_bound).select(
+    return lookup_keys(rating_genre_keys(dim_movie), rows, "movie_key", "inner", row_bound).select(
         "movie_id", "movie_key", "genre", "title"
     )
 
@@ -119,9 +120,11 @@ def resolve_ratings(clean_ratings: DataFrame, wh: Warehouse) -> DataFrame:
     dates = wh.table("dim_date").select("date", "date_key")
     users = wh.table("dim_user").select("user_id", "user_key")
     movies = movie_key_map(wh)
-    resolved = lookup(events, dates, "date", "inner", wh.row_count("dim_date"))
-    resolved = lookup(resolved, users, "user_id", "inner", wh.row_count("dim_user"))
-    resolved = lookup(resolved, movies, "movie_id", "inner", wh.row_count("dim_movie"))
+    resolved = lookup_keys(events, dates, "date", "left", wh.row_count("dim_date"))
+    resolved = lookup_keys(resolved, users, "user_id", "left", wh.row_count("dim_user"))
+    resolved = lookup_keys(resolved, movies, "movie_id", "left", wh.row_count("dim_movie"))
+    # Catalyst turns each left lookup followed by this filter into an inner join.
+    resolved = keep_resolved(resolved, ["date_key", "user_key", "movie_key"])
     return resolved.select("date_key", "user_key", "movie_key", "rating")
 
 
@@ -137,10 +140,10 @@ def tag_lookups(clean_tags: DataFrame, wh: Warehouse) -> DataFrame:
     movies = movie_key_map(wh)
     dates = wh.table("dim_date").select("date", "date_key")
     tags = wh.table("dim_tag").select("tag", "tag_key")
-    out = lookup(events, users, "user_id", "left", wh.row_count("dim_user"))
-    out = lookup(out, movies, "movie_id", "left", wh.row_count("dim_movie"))
-    out = lookup(out, dates, "date", "left", wh.row_count("dim_date"))
-    out = lookup(out, tags, "tag", "left", wh.row_count("dim_tag"))
+    out = lookup_keys(events, users, "user_id", "left", wh.row_count("dim_user"))
+    out = lookup_keys(out, movies, "movie_id", "left", wh.row_count("dim_movie"))
+    out = lookup_keys(out, dates, "date", "left", wh.row_count("dim_date"))
+    out = lookup_keys(out, tags, "tag", "left", wh.row_count("dim_tag"))
     flags = {
         "user_known": F.col("user_key").isNotNull(),
         "movie_known": F.col("movie_key").isNotNull(),
@@ -160,8 +163,9 @@ def resolve_tags(clean_tags: DataFrame, wh: Warehouse) -> DataFrame:
     movies = movie_key_map(wh)
     dates = wh.table("dim_date").select("date", "date_key")
     tags = wh.table("dim_tag").select("tag", "tag_key")
-    out = lookup(events, users, "user_id", "inner", wh.row_count("dim_user"))
-    out = lookup(out, movies, "movie_id", "inner", wh.row_count("dim_movie"))
-    out = lookup(out, dates, "date", "inner", wh.row_count("dim_date"))
-    out = lookup(out, tags, "tag", "inner", wh.row_count("dim_tag"))
+    out = lookup_keys(events, users, "user_id", "left", wh.row_count("dim_user"))
+    out = lookup_keys(out, movies, "movie_id", "left", wh.row_count("dim_movie"))
+    out = lookup_keys(out, dates, "date", "left", wh.row_count("dim_date"))
+    out = lookup_keys(out, tags, "tag", "left", wh.row_count("dim_tag"))
+    out = keep_resolved(out, ["user_key", "movie_key", "date_key", "tag_key"])
     return out.select("user_key", "movie_key", "date_key", "tag_key")

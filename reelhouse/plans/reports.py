@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.aggregates import order_by, top_k
-from reelhouse.operators.joins import bounded_broadcast, lookup
+from reelhouse.operators.joins import bounded_broadcast, lookup_keys, star_join
 from reelhouse.plans.model import last_genre_key_per_movie
 from reelhouse.plans.warehouse import Warehouse
 
@@ -181,12 +181,12 @@ def write_standard_reports(wh: Warehouse, out_dir: str) -> DataFrame:
 def ratings_enriched(wh: Warehouse) -> DataFrame:
     """One wide row per stored rating with its user, movie and date attributes."""
     fact = wh.table("fact_rating")
-    out = lookup(fact, wh.table("dim_user").select("user_key", "user_id"), "user_key", "inner",
-                 wh.row_count("dim_user"))
-    out = lookup(out, wh.table("dim_movie").select("movie_key", "movie_id", "title", "genre"),
-                 "movie_key", "inner", wh.row_count("dim_movie"))
-    out = lookup(out, wh.table("dim_date").select("date_key", "date", "year", "quarter"),
-                 "date_key", "inner", wh.row_count("dim_date"))
+    out = star_join(fact, wh.table("dim_user").select("user_key", "user_id"), "user_key",
+                    wh.row_count("dim_user"))
+    out = star_join(out, wh.table("dim_movie").select("movie_key", "movie_id", "title", "genre"),
+                    "movie_key", wh.row_count("dim_movie"))
+    out = star_join(out, wh.table("dim_date").select("date_key", "date", "year", "quarter"),
+                    "date_key", wh.row_count("dim_date"))
     return out.select("user_id", "movie_id", "title", "genre", "date", "year", "quarter", "rating")
 
 
@@ -284,7 +284,7 @@ def most_tagged_movies(wh: Warehouse, k: int = 10) -> DataFrame:
         F.sum("n").alias("n_tag_events"), F.countDistinct("tag_key").alias("n_distinct_tags")
     )
     titles = last_genre_key_per_movie(wh.table("dim_movie"), wh.row_count("dim_movie")).select("movie_id", "title")
-    named = lookup(per_movie, titles, "movie_id", "left", wh.row_count("dim_movie"))
+    named = lookup_keys(per_movie, titles, "movie_id", "left", wh.row_count("dim_movie"))
     ranked = top_k(named.select("movie_id", "title", "n_tag_events", "n_distinct_tags"),
                    "n_tag_events", "movie_id", k)
     return ranked

@@ -288,3 +288,14 @@ def append_facts(wh: Warehouse, table_name: str, rows: DataFrame, load_name: str
     spec = TABLES[table_name]
     keyed = assign_keys(rows, spec.primary_key, start=wh.next_key(table_name))
     return wh.write_keyed(table_name, keyed, load_name)
+
+
+def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Create an empty warehouse of six typed tables at ``root``."""
+    return Warehouse.create(spark, root)
+
+
+def scan_dimension_keys(wh: Warehouse, table_name: str) -> DataFrame:
+    """Every stored (surrogate key, natural key) row of a dimension, earlier loads included."""
+    spec = TABLES[table_name]
+    return wh.table(table_name).select(spec.primary_key, *spec.natural_key)

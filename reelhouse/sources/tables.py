@@ -23,6 +23,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def conform_columns(df: DataFrame, mapping: dict[str, tuple[str, T.DataType]]) -> DataFrame:
+    """Select source columns by name, renamed and cast: ``{source: (target, type)}``."""
+    return df.select(*[F.col(src).cast(t).alias(dst) for src, (dst, t) in mapping.items()])
+
+
 def normalize_movies(df: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
     """Conform catalogue lines and null the missing-value tokens in title and genres."""
     df = conform(df, schemas.MOVIES)
