@@ -100,7 +100,7 @@ def read_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_genre_key_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dim_movie row each movie's facts point at."""
     wh = loaded_warehouse(spark, tables_dir)
-    return model.last_genre_key_per_movie(wh.table("dim_movie"), wh.row_count("dim_movie"))
+    return model.last_genre_key_per_movie(wh.table("dim_movie"), wh.byte_size("dim_movie"))
 
 
 def insert_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def build_fact_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_dimension(wh, fact: DataFrame, dim: str, key: str, *cols: str) -> DataFrame:
-    return star_join(fact, wh.table(dim).select(key, *cols), key, wh.row_count(dim))
+    return star_join(fact, wh.table(dim).select(key, *cols), key, wh.byte_size(dim))
 
 
 def _fact_tag_natural(wh) -> DataFrame:

@@ -1,7 +1,8 @@
 """Joins whose broadcast side has a known size bound.
 
-A side is broadcast only when a row bound for it is known (from the
-warehouse's commit log or from its construction) and under the limit.
+A side is broadcast only when an upper bound on its size in bytes is known
+(from the warehouse's commit log, which records each segment's size, or
+from how the side was built) and under the limit.
 Otherwise the join is left to Catalyst: a sort-merge join whose skewed
 partitions adaptive execution splits at run time
 (``spark.sql.adaptive.skewJoin.enabled``).
@@ -14,14 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count that is broadcast to every executor.  Key maps hold a few
-# 8-byte columns, so two million rows stay in the tens of megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest estimated size, in bytes, of a side that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, row_bound: int | None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when at most ``max_rows`` rows are guaranteed, else ``df``."""
-    if row_bound is not None and row_bound <= max_rows:
+def bounded_broadcast(df: DataFrame, byte_bound: int | None,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its size is known to be at most ``max_bytes``, else ``df``."""
+    if byte_bound is not None and byte_bound <= max_bytes:
         return F.broadcast(df)
     return df
 
@@ -31,23 +32,23 @@ def lookup_keys(
     key_map: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    row_bound: int | None = None,
-    max_rows: int = MAX_BROADCAST_ROWS,
+    byte_bound: int | None = None,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Many-to-one lookup of ``key_map`` columns for each event.
 
     ``key_map`` must hold at most one row per value of ``on``, so the join
     never multiplies events; a miss leaves nulls with ``how='left'``.
     """
-    return events.join(bounded_broadcast(key_map, row_bound, max_rows), on, how)
+    return events.join(bounded_broadcast(key_map, byte_bound, max_bytes), on, how)
 
 
 def star_join(
     fact: DataFrame,
     dimension: DataFrame,
     key: str,
-    row_bound: int | None = None,
-    max_rows: int = MAX_BROADCAST_ROWS,
+    byte_bound: int | None = None,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner equi-join of fact rows to the dimension row their key points at."""
-    return fact.join(bounded_broadcast(dimension, row_bound, max_rows), key, "inner")
+    return fact.join(bounded_broadcast(dimension, byte_bound, max_bytes), key, "inner")

@@ -30,6 +30,7 @@ class Keyed:
     frame: DataFrame
     rows: int
     first_key: int
+    bytes: int = 0
 
     @property
     def last_key(self) -> int:
@@ -37,6 +38,17 @@ class Keyed:
         return self.first_key + self.rows - 1
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """An upper estimate of a row's size: text and binary by length, other fields 8 bytes."""
+    size = F.lit(0)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8
+        else:
+            size = size + 8
+    return size
+
+
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -70,25 +82,28 @@ def assign_keys(
         _ROW: F.monotonically_increasing_id(),
     }).checkpoint(eager=True)
 
+    data_cols = [c for c in staged.columns if c not in (_PART, _ROW)]
     sizes = sorted(
         staged.groupBy(_PART)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias("first_row"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias("first_row"),
+             F.sum(row_bytes(staged.select(*data_cols))).alias("bytes"))
         .collect()
     )
-    offsets, total = [], 0
-    for part, n, first_row in sizes:
+    offsets, total, total_bytes = [], 0, 0
+    for part, n, first_row, size in sizes:
         offsets.append((part, start + total - first_row))
         total += n
+        total_bytes += size or 0
     schema = T.StructType([
         T.StructField(_PART, T.IntegerType()),
         T.StructField("_key_shift", T.LongType()),
     ])
     shift = spark.createDataFrame(offsets, schema)
-    data_cols = [c for c in staged.columns if c not in (_PART, _ROW)]
     keyed = staged.join(F.broadcast(shift), _PART).select(
         (F.col(_ROW) + F.col("_key_shift")).alias(name), *data_cols
     )
-    return Keyed(keyed, total, start)
+    # The new key column adds 8 bytes a row.
+    return Keyed(keyed, total, start, total_bytes + 8 * total)
 
 
 def keep_resolved(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def load_drop_report(sources: Sources, wh: Warehouse) -> DataFrame:
     spark = wh.spark
     catalogue = sources.movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
     ratings = sources.ratings.withColumn("_clean", _clean_rating(sources.ratings))
-    ratings = lookup_keys(ratings, catalogue, "movie_id", "left", wh.row_count("dim_movie"))
+    ratings = lookup_keys(ratings, catalogue, "movie_id", "left", wh.byte_size("dim_movie"))
     r = ratings.agg(
         F.count(F.when(~F.col("_clean"), 1)).alias("missing_value"),
         F.count(F.when(F.col("_clean") & F.col("_known").isNull(), 1)).alias("unknown_movie"),

@@ -3,7 +3,7 @@
 Dimension builders return candidate members (natural key plus attributes);
 the sinks add keys and skip members already stored.  Fact builders resolve
 events against the stored dimensions through key lookups whose broadcast
-side is bounded by the dimension's row count from the commit log.
+side is bounded by the dimension's size recorded in the commit log.
 """
 
 from __future__ import annotations
@@ -101,10 +101,10 @@ def rating_genre_keys(dim_movie: DataFrame) -> DataFrame:
     return dim_movie.groupBy("movie_id").agg(F.max("movie_key").alias("movie_key"))
 
 
-def last_genre_key_per_movie(dim_movie: DataFrame, row_bound: int | None = None) -> DataFrame:
+def last_genre_key_per_movie(dim_movie: DataFrame, byte_bound: int | None = None) -> DataFrame:
     """Each movie's rating genre row: movie_id, movie_key, genre and title."""
     rows = dim_movie.select("movie_key", "genre", "title")
-    return lookup_keys(rating_genre_keys(dim_movie), rows, "movie_key", "inner", row_bound).select(
+    return lookup_keys(rating_genre_keys(dim_movie), rows, "movie_key", "inner", byte_bound).select(
         "movie_id", "movie_key", "genre", "title"
     )
 
@@ -120,9 +120,9 @@ def resolve_ratings(clean_ratings: DataFrame, wh: Warehouse) -> DataFrame:
     dates = wh.table("dim_date").select("date", "date_key")
     users = wh.table("dim_user").select("user_id", "user_key")
     movies = movie_key_map(wh)
-    resolved = lookup_keys(events, dates, "date", "left", wh.row_count("dim_date"))
-    resolved = lookup_keys(resolved, users, "user_id", "left", wh.row_count("dim_user"))
-    resolved = lookup_keys(resolved, movies, "movie_id", "left", wh.row_count("dim_movie"))
+    resolved = lookup_keys(events, dates, "date", "left", wh.byte_size("dim_date"))
+    resolved = lookup_keys(resolved, users, "user_id", "left", wh.byte_size("dim_user"))
+    resolved = lookup_keys(resolved, movies, "movie_id", "left", wh.byte_size("dim_movie"))
     # Catalyst turns each left lookup followed by this filter into an inner join.
     resolved = keep_resolved(resolved, ["date_key", "user_key", "movie_key"])
     return resolved.select("date_key", "user_key", "movie_key", "rating")
@@ -140,10 +140,10 @@ def tag_lookups(clean_tags: DataFrame, wh: Warehouse) -> DataFrame:
     movies = movie_key_map(wh)
     dates = wh.table("dim_date").select("date", "date_key")
     tags = wh.table("dim_tag").select("tag", "tag_key")
-    out = lookup_keys(events, users, "user_id", "left", wh.row_count("dim_user"))
-    out = lookup_keys(out, movies, "movie_id", "left", wh.row_count("dim_movie"))
-    out = lookup_keys(out, dates, "date", "left", wh.row_count("dim_date"))
-    out = lookup_keys(out, tags, "tag", "left", wh.row_count("dim_tag"))
+    out = lookup_keys(events, users, "user_id", "left", wh.byte_size("dim_user"))
+    out = lookup_keys(out, movies, "movie_id", "left", wh.byte_size("dim_movie"))
+    out = lookup_keys(out, dates, "date", "left", wh.byte_size("dim_date"))
+    out = lookup_keys(out, tags, "tag", "left", wh.byte_size("dim_tag"))
     flags = {
         "user_known": F.col("user_key").isNotNull(),
         "movie_known": F.col("movie_key").isNotNull(),
@@ -163,9 +163,9 @@ def resolve_tags(clean_tags: DataFrame, wh: Warehouse) -> DataFrame:
     movies = movie_key_map(wh)
     dates = wh.table("dim_date").select("date", "date_key")
     tags = wh.table("dim_tag").select("tag", "tag_key")
-    out = lookup_keys(events, users, "user_id", "left", wh.row_count("dim_user"))
-    out = lookup_keys(out, movies, "movie_id", "left", wh.row_count("dim_movie"))
-    out = lookup_keys(out, dates, "date", "left", wh.row_count("dim_date"))
-    out = lookup_keys(out, tags, "tag", "left", wh.row_count("dim_tag"))
+    out = lookup_keys(events, users, "user_id", "left", wh.byte_size("dim_user"))
+    out = lookup_keys(out, movies, "movie_id", "left", wh.byte_size("dim_movie"))
+    out = lookup_keys(out, dates, "date", "left", wh.byte_size("dim_date"))
+    out = lookup_keys(out, tags, "tag", "left", wh.byte_size("dim_tag"))
     out = keep_resolved(out, ["user_key", "movie_key", "date_key", "tag_key"])
     return out.select("user_key", "movie_key", "date_key", "tag_key")

@@ -26,7 +26,7 @@ def _n():
 
 
 def _dim(wh: Warehouse, name: str, *cols: str) -> DataFrame:
-    return bounded_broadcast(wh.table(name).select(*cols), wh.row_count(name))
+    return bounded_broadcast(wh.table(name).select(*cols), wh.byte_size(name))
 
 
 def _ratings_by_movie_key(wh: Warehouse, *extra: str) -> DataFrame:
@@ -182,11 +182,11 @@ def ratings_enriched(wh: Warehouse) -> DataFrame:
     """One wide row per stored rating with its user, movie and date attributes."""
     fact = wh.table("fact_rating")
     out = star_join(fact, wh.table("dim_user").select("user_key", "user_id"), "user_key",
-                    wh.row_count("dim_user"))
+                    wh.byte_size("dim_user"))
     out = star_join(out, wh.table("dim_movie").select("movie_key", "movie_id", "title", "genre"),
-                    "movie_key", wh.row_count("dim_movie"))
+                    "movie_key", wh.byte_size("dim_movie"))
     out = star_join(out, wh.table("dim_date").select("date_key", "date", "year", "quarter"),
-                    "date_key", wh.row_count("dim_date"))
+                    "date_key", wh.byte_size("dim_date"))
     return out.select("user_id", "movie_id", "title", "genre", "date", "year", "quarter", "rating")
 
 
@@ -283,8 +283,8 @@ def most_tagged_movies(wh: Warehouse, k: int = 10) -> DataFrame:
     per_movie = ids.groupBy("movie_id").agg(
         F.sum("n").alias("n_tag_events"), F.countDistinct("tag_key").alias("n_distinct_tags")
     )
-    titles = last_genre_key_per_movie(wh.table("dim_movie"), wh.row_count("dim_movie")).select("movie_id", "title")
-    named = lookup_keys(per_movie, titles, "movie_id", "left", wh.row_count("dim_movie"))
+    titles = last_genre_key_per_movie(wh.table("dim_movie"), wh.byte_size("dim_movie")).select("movie_id", "title")
+    named = lookup_keys(per_movie, titles, "movie_id", "left", wh.byte_size("dim_movie"))
     ranked = top_k(named.select("movie_id", "title", "n_tag_events", "n_distinct_tags"),
                    "n_tag_events", "movie_id", k)
     return ranked

@@ -46,6 +46,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("first_key", T.LongType()),
     T.StructField("last_key", T.LongType()),
+    T.StructField("bytes", T.LongType()),
 ])
 
 STEP_CREATE = "create"
@@ -64,6 +65,7 @@ class Segment:
     rows: int
     first_key: int
     last_key: int
+    bytes: int = 0
 
 
 class Warehouse:
@@ -131,11 +133,12 @@ class Warehouse:
         log = self.log()
         commit_no = 0 if self._last_commit is None else self._last_commit + 1
         rows = [
-            (commit_no, i, load_name, step, s.table_name, s.segment, s.rows, s.first_key, s.last_key)
+            (commit_no, i, load_name, step, s.table_name, s.segment, s.rows, s.first_key,
+             s.last_key, s.bytes)
             for i, s in enumerate(entries)
         ]
         if not rows:
-            rows = [(commit_no, 0, load_name, step, None, None, 0, 0, 0)]
+            rows = [(commit_no, 0, load_name, step, None, None, 0, 0, 0, 0)]
         (
             self.spark.createDataFrame(rows, LOG_SCHEMA)
             .coalesce(1)
@@ -166,19 +169,27 @@ class Warehouse:
     def segments(self, table_name: str) -> list[Segment]:
         """Live segments of a table, oldest first."""
         live: list[Segment] = []
-        for _, step, table, seg, rows, first, last in self.log():
+        for _, step, table, seg, rows, first, last, size in self.log():
             if table != table_name:
                 continue
             if seg is None and step in (STEP_RESET, STEP_COMPACT):
                 live = []
             elif seg is not None:
-                live.append(Segment(table, seg, rows, first, last))
+                live.append(Segment(table, seg, rows, first, last, size or 0))
         return live
 
     def row_count(self, table_name: str) -> int:
         """Rows of a table, from the commit log."""
         return sum(s.rows for s in self.segments(table_name))
 
+    def byte_size(self, table_name: str) -> int:
+        """An upper estimate of the table's in-memory size, from the commit log.
+
+        Text counts by its length; every other field as 8 bytes.  Used to
+        decide whether a dimension may be broadcast.
+        """
+        return sum(s.bytes for s in self.segments(table_name))
+
     def next_key(self, table_name: str) -> int:
         """First surrogate key that the next insert into the table will use."""
         segs = self.segments(table_name)
@@ -211,12 +222,12 @@ class Warehouse:
         """Write a keyed frame as a new, uncommitted segment of a table."""
         spec = TABLES[table_name]
         if keyed.rows == 0:
-            return Segment(table_name, None, 0, keyed.first_key, keyed.last_key)
+            return Segment(table_name, None, 0, keyed.first_key, keyed.last_key, 0)
         tag = re.sub(r"[^A-Za-z0-9_.-]", "_", load_name)
         segment = f"{tag}-{uuid.uuid4().hex[:12]}"
         frame = keyed.frame.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         frame.write.parquet(f"{self.root}/{table_name}/{segment}")
-        return Segment(table_name, segment, keyed.rows, keyed.first_key, keyed.last_key)
+        return Segment(table_name, segment, keyed.rows, keyed.first_key, keyed.last_key, keyed.bytes)
 
     def clone(self, root: str) -> Warehouse:
         """A new warehouse at ``root`` holding the same rows, without copying data.
@@ -227,7 +238,7 @@ class Warehouse:
         """
         other = Warehouse.create(self.spark, root)
         shared = [
-            Segment(t, self.segment_path(t, s.segment), s.rows, s.first_key, s.last_key)
+            Segment(t, self.segment_path(t, s.segment), s.rows, s.first_key, s.last_key, s.bytes)
             for t in TABLE_ORDER
             for s in self.segments(t)
         ]
@@ -257,8 +268,9 @@ class Warehouse:
         segment = f"compact-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{table_name}/{segment}")
         n = sum(s.rows for s in segs)
+        size = sum(s.bytes for s in segs)
         return self.commit("compact", STEP_COMPACT, [
-            Segment(table_name, None, 0, 0, 0), Segment(table_name, segment, n, first, last),
+            Segment(table_name, None, 0, 0, 0), Segment(table_name, segment, n, first, last, size),
         ])
 
 

@@ -1,4 +1,4 @@
-"""Scans of MovieLens-style CSV deliveries: movies.csv, ratings.csv, tags.csv.
+"""Scans of CSV deliveries: movies.csv, ratings.csv, tags.csv.
 
 The files carry a header (``movieId,title,genres``,
 ``userId,movieId,rating,timestamp``, ``userId,movieId,tag,timestamp``).
