@@ -5,6 +5,7 @@
     python -m reelhouse reports --warehouse ROOT --out DIR
     python -m reelhouse check   --warehouse ROOT
     python -m reelhouse reset   --warehouse ROOT
+    python -m reelhouse compact --warehouse ROOT [--files N]
 
 (on a cluster, ``spark-submit --py-files reelhouse.zip reelhouse/__main__.py``
 with the same arguments).  The session comes
@@ -22,6 +23,7 @@ from reelhouse.operators.integrity import integrity_report
 from reelhouse.plans.load import full_load, incremental_load, reset_warehouse
 from reelhouse.plans.reports import write_standard_reports
 from reelhouse.plans.warehouse import Warehouse
+from reelhouse.schemas import TABLE_ORDER
 from reelhouse.sources.csv import read_csv_sources
 from reelhouse.sources.tables import read_sources
 
@@ -44,6 +46,9 @@ def main(argv: list[str] | None = None) -> None:
     chk.add_argument("--warehouse", required=True)
     rst = sub.add_parser("reset", help="empty the facts and three dimensions")
     rst.add_argument("--warehouse", required=True)
+    cmp_ = sub.add_parser("compact", help="merge each table's segments into one")
+    cmp_.add_argument("--warehouse", required=True)
+    cmp_.add_argument("--files", type=int, default=None, help="files per compacted table")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"reelhouse-{args.command}").getOrCreate()
@@ -67,6 +72,11 @@ def main(argv: list[str] | None = None) -> None:
         integrity_report(Warehouse.open(spark, args.warehouse).tables()).show(50, truncate=False)
     elif args.command == "reset":
         reset_warehouse(Warehouse.open(spark, args.warehouse))
+    elif args.command == "compact":
+        wh = Warehouse.open(spark, args.warehouse)
+        for name in TABLE_ORDER:
+            wh.compact(name, args.files)
+        wh.row_counts().show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -20,5 +20,9 @@ def test_load_check_reports_reset(spark, scratch, capsys):
     main(["check", "--warehouse", root])
     main(["reports", "--warehouse", root, "--out", f"{scratch}/reports"])
     assert spark.read.parquet(f"{scratch}/reports/top_tags").count() == 3
+    main(["load", "--warehouse", root, "--csv", EDGE, "--name", "second"])
+    main(["compact", "--warehouse", root])
+    compacted = Warehouse.open(spark, root)
+    assert compacted.row_count("fact_rating") == 16 and len(compacted.segments("fact_rating")) == 1
     main(["reset", "--warehouse", root])
     assert Warehouse.open(spark, root).row_count("fact_rating") == 0
