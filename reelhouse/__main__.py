@@ -20,11 +20,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from reelhouse.operators.integrity import integrity_report
-from reelhouse.plans.load import full_load, incremental_load, reset_warehouse
+from reelhouse.plans.load import full_load, incremental_load, load_csv_folder, reset_warehouse
 from reelhouse.plans.reports import write_standard_reports
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schemas import TABLE_ORDER
-from reelhouse.sources.csv import read_csv_sources
 from reelhouse.sources.tables import read_sources
 
 
@@ -55,9 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "load":
         wh = Warehouse.open_or_create(spark, args.warehouse)
         if args.csv:
-            sources = read_csv_sources(spark, args.csv, args.batch_no)
-            outcome = full_load(wh, sources, args.name or f"csv-{args.batch_no}")
-            print(outcome)
+            print(load_csv_folder(spark, args.csv, wh, args.batch_no, args.name))
         elif args.incremental:
             batches = sorted(r[0] for r in read_sources(spark, args.tables).movies
                              .select("batch_no").distinct().collect())

@@ -137,3 +137,17 @@ def reset_warehouse(wh: Warehouse) -> int:
     missing dimension row.
     """
     return wh.reset(RESET_TABLES)
+
+
+def load_csv_folder(spark, folder: str, wh: Warehouse, batch_no: int = 1,
+                    load_name: str | None = None) -> LoadOutcome:
+    """Extract, clean and load one folder of movies.csv, ratings.csv and tags.csv.
+
+    The whole pipeline in one call: the three CSV scans, cleaning, the
+    dimension commit and the fact commit.  The load name defaults to the
+    delivery number, so running the same delivery again is skipped.
+    """
+    from reelhouse.sources.csv import read_csv_sources
+
+    sources = read_csv_sources(spark, folder, batch_no)
+    return run_load(wh, sources, load_name or f"csv-{batch_no}")
