@@ -54,6 +54,7 @@ STEP_DIMENSIONS = "dimensions"
 STEP_FACTS = "facts"
 STEP_RESET = "reset"
 STEP_COMPACT = "compact"
+STEP_CLONE = "clone"
 
 
 @dataclass(frozen=True)
@@ -242,7 +243,7 @@ class Warehouse:
             for t in TABLE_ORDER
             for s in self.segments(t)
         ]
-        other.commit("clone", STEP_DIMENSIONS, shared)
+        other.commit("clone", STEP_CLONE, shared)
         return other
 
     def reset(self, tables: Iterable[str]) -> int:
