@@ -3,9 +3,14 @@
 A side is broadcast only when an upper bound on its size in bytes is known
 (from the warehouse's commit log, which records each segment's size, or
 from how the side was built) and under the limit.
-Otherwise the join is left to Catalyst: a sort-merge join whose skewed
-partitions adaptive execution splits at run time
-(``spark.sql.adaptive.skewJoin.enabled``).
+
+Otherwise a key lookup splits off its hot keys: keys that more than
+``hot_rows`` events share (one movie or user may hold a third of all
+events).  Those events join a broadcast of just their dimension rows; the
+rest take a sort-merge join, which no longer sees the hot keys.  The hot
+set is counted before it is broadcast and the split is skipped when it is
+larger than ``max_hot_keys``; adaptive execution's skew-join splitting
+then remains as the fallback.
 """
 
 from __future__ import annotations
@@ -15,8 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import shared_dir
+
 # Largest estimated size, in bytes, of a side that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Events sharing one key beyond which the key is joined apart as a hot key,
+# and the most hot keys whose dimension rows are broadcast.
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def bounded_broadcast(df: DataFrame, byte_bound: int | None,
@@ -40,7 +51,37 @@ def lookup_keys(
     ``key_map`` must hold at most one row per value of ``on``, so the join
     never multiplies events; a miss leaves nulls with ``how='left'``.
     """
-    return events.join(bounded_broadcast(key_map, byte_bound, max_bytes), on, how)
+    if byte_bound is not None and byte_bound <= max_bytes:
+        return events.join(F.broadcast(key_map), on, how)
+    return split_hot_keys_join(events, key_map, on, how)
+
+
+def split_hot_keys_join(
+    events: DataFrame,
+    key_map: DataFrame,
+    on: str,
+    how: str = "left",
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Join ``events`` to a large ``key_map`` with its hot keys joined apart.
+
+    Counting events per key is a partial aggregation, so even a key with a
+    third of all events costs one small row per map task.  Every event
+    lands in exactly one branch: hot keys in the broadcast branch, all
+    others (null keys included) in the sort-merge branch.
+    """
+    shared_dir(events.sparkSession)
+    per_key = events.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    hot = per_key.where(F.col("_n") > hot_rows).select(on).checkpoint()
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return events.join(key_map, on, how)
+    hot_keys = F.broadcast(hot)
+    hot_map = F.broadcast(key_map.join(hot_keys, on, "left_semi"))
+    hot_part = events.join(hot_keys, on, "left_semi").join(hot_map, on, how)
+    cold_part = events.join(hot_keys, on, "left_anti").join(key_map, on, how)
+    return hot_part.unionByName(cold_part)
 
 
 def star_join(
@@ -51,4 +92,4 @@ def star_join(
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner equi-join of fact rows to the dimension row their key points at."""
-    return fact.join(bounded_broadcast(dimension, byte_bound, max_bytes), key, "inner")
+    return lookup_keys(fact, dimension, key, "inner", byte_bound, max_bytes)

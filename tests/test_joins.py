@@ -47,3 +47,24 @@ def test_recorded_size_bounds_the_text(spark, scratch):
         t = wh.table(name)
         text = sum(len((v or "").encode()) for r in t.collect() for v in r if isinstance(v, str))
         assert wh.byte_size(name) >= text + 8 * wh.row_count(name)
+
+
+def test_hot_keys_are_joined_apart_and_no_row_is_lost(spark):
+    from reelhouse.operators.joins import split_hot_keys_join
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # One key holds a third of the events; a few events have no key or an unknown one.
+        rows = [(0,)] * 300 + [(k,) for k in range(1, 601)] + [(None,)] * 5 + [(999,)] * 3
+        events = spark.createDataFrame(rows, "k long")
+        keys = spark.range(0, 700).select(F.col("id").alias("k"), (F.col("id") * 10).alias("key"))
+        split = split_hot_keys_join(events, keys, "k", "left", hot_rows=50)
+        plain = events.join(keys, "k", "left")
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        plan = plan_of(split)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+        inner = split_hot_keys_join(events, keys, "k", "inner", hot_rows=50)
+        assert inner.count() == 900
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
