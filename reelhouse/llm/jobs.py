@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import decontaminate, mixing, quality, sharding, simhash, toxicity
+from reelhouse.llm import (
+    decontaminate,
+    language_model,
+    mixing,
+    pseudonyms,
+    quality,
+    repeated_lines,
+    sharding,
+    simhash,
+    toxicity,
+)
 
 # Scores from here on count as label 1.
 DECISION = 0.3
@@ -70,3 +80,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the balanced mix takes each document."""
     mixed = mixing.mix(table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from nine tenths of them."""
+    scored = language_model.score_texts(table(spark, tables_dir, "documents"), fold(10) != 0).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str = "change this key") -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
+    replaced = pseudonyms.pseudonymize(table(spark, tables_dir, "documents"), key)
+    return replaced.select("doc_id", "text", "kinds", F.size("kinds").alias("n_replaced"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the line runs that an earlier document holds."""
+    cleaned = repeated_lines.remove_repeated_runs(table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines")

@@ -7,6 +7,7 @@ any row can be placed, and any slot traced back, without sorting by a random val
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import inf, isqrt
 
 from pyspark.ml.feature import Bucketizer
@@ -19,12 +20,13 @@ ROUNDS = 6
 WALKS = 64
 
 
-def permute(number: Column, rows: int, seed: int) -> Column:
+def permute(number: Column, rows: int, seed: int | str, hashed: Callable[..., Column] = F.xxhash64) -> Column:
     """Permute 0 .. rows - 1 by a Feistel network with cycle walking.
 
     The network works on a grid of a x b cells with a x b just above ``rows``.
     A number that lands beyond the table is permuted again until it lands inside, which
     keeps the mapping one to one.  Fewer than a cells lie outside, so walks are short.
+    ``hashed`` turns the seed, the round and one half of the number into a BIGINT.
     """
     if rows <= 1:
         return number
@@ -37,9 +39,9 @@ def permute(number: Column, rows: int, seed: int) -> Column:
         return F.aggregate(
             rounds, state,
             lambda s, i: F.when(i % 2 == 1, F.struct(
-                s.r.alias("r"), F.pmod(s.x + F.pmod(F.xxhash64(F.lit(seed), i, s.y), F.lit(a)), F.lit(a)).alias("x"), s.y.alias("y"))
+                s.r.alias("r"), F.pmod(s.x + F.pmod(hashed(F.lit(seed), i, s.y), F.lit(a)), F.lit(a)).alias("x"), s.y.alias("y"))
             ).otherwise(F.struct(
-                s.r.alias("r"), s.x.alias("x"), F.pmod(s.y + F.pmod(F.xxhash64(F.lit(seed), i, s.x), F.lit(b)), F.lit(b)).alias("y"))),
+                s.r.alias("r"), s.x.alias("x"), F.pmod(s.y + F.pmod(hashed(F.lit(seed), i, s.x), F.lit(b)), F.lit(b)).alias("y"))),
             lambda s: s.x * b + s.y)
 
     walked = F.aggregate(F.sequence(F.lit(1), F.lit(WALKS)), once(number),
