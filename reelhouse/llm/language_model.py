@@ -31,7 +31,7 @@ CONTEXT_WORDS = 31
 STRENGTH = 1.0
 SWEEPS, SAMPLES = 2, 4
 # Words in one segment, unless a text is longer.
-SEGMENT_WORDS = 4_000_000
+SEGMENT_WORDS = 3_000_000
 END = np.uint64(0xE0D)
 
 
@@ -71,6 +71,19 @@ def frequent_words(documents: DataFrame, count: int) -> np.ndarray:
     return np.sort(np.array([r.w for r in top], np.int64).view(np.uint64))
 
 
+def _contexts(tokens: np.ndarray, ends: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The context of each token: 0 for most words, then the frequent ones, last the start of a text."""
+    found = np.zeros(len(tokens), np.uint8)
+    # In slices, which keep the memory for each step small.
+    for first in range(0, len(tokens), 250_000):
+        before = tokens[max(first - 1, 0):min(first + 250_000, len(tokens)) - 1]
+        known = np.searchsorted(contexts, before)
+        known = np.where(np.append(contexts, END)[known] == before, known + 1, 0)
+        found[first + (first == 0):first + 250_000] = known
+    found[np.append(0, ends[:-1])] = len(contexts) + 1
+    return found
+
+
 def _segments(contexts: np.ndarray):
     """Columns id, text and learn become one row per segment."""
 
@@ -78,16 +91,16 @@ def _segments(contexts: np.ndarray):
         for batch in batches:
             learn = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             for first, end, tokens, ends in _tokens(batch.column(1)):
-                before = np.append(END, tokens[:-1])
-                known = np.searchsorted(contexts, before)
-                context = np.where(np.append(contexts, END)[known] == before, known + 1, 0).astype(np.uint8)
-                context[np.append(0, ends[:-1])] = len(contexts) + 1
+                context = _contexts(tokens, ends, contexts)
                 key = mix(tokens ^ (context.astype(np.uint64) << np.uint64(56)))
                 order = np.argsort(key)
-                new = np.append(True, key[order[1:]] != key[order[:-1]])
+                key = key[order]
+                new = np.append(True, key[1:] != key[:-1])
+                del key
                 place = np.empty(len(tokens), np.int32)
-                place[order] = np.cumsum(new) - 1
+                place[order] = np.cumsum(new, dtype=np.int32) - 1
                 one = order[new]
+                del order
                 learned = np.repeat(learn[first:end], np.diff(np.append(0, ends)))
                 counts = np.bincount(place[learned], minlength=len(one)).astype(np.int32)
                 blobs = [ends, place, tokens[one], context[one], counts]
@@ -212,7 +225,7 @@ def _score_segment(words_total: int, vocabulary: int):
     def score(segment: pa.Table, found: pa.Table) -> pa.Table:
         place = found["place"].to_numpy()
         count, chance = np.zeros(len(place)), np.zeros(len(place))
-        count[place], chance[place] = found["count"].to_numpy(), np.log10(found["p"].to_numpy())
+        count[place], chance[place] = found["count"].to_numpy(), np.log10(found["p"].to_numpy().astype(float))
         ids, ends, places = (segment[c][0].as_py() for c in ("ids", "ends", "places"))
         ends, places = np.frombuffer(ends, np.int64), np.frombuffer(places, np.int32)
         starts = np.append(0, ends[:-1])
@@ -245,7 +258,8 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
                      ).write.option("compression", "zstd").parquet(path)
     segments = spark.read.parquet(path)
     asked = segments.select("segment", "w", "u", "n").mapInArrow(_distinct_words, "segment bigint, place int, w bigint, u smallint, n int")
-    counts = asked.where("n > 0").groupBy("w", "u").agg(F.sum("n").alias("n"))
+    # A segment has each word once per context, so no word is frequent here, and one shuffle serves both groupings.
+    counts = asked.where("n > 0").select("w", "u", "n").repartition("w").groupBy("w", "u").agg(F.sum("n").alias("n"))
     by_word = counts.groupBy("w").agg(F.collect_list(F.struct("u", "n")).alias("entries")).checkpoint()
 
     entries = by_word.select("w", F.explode("entries").alias("e"))
@@ -271,7 +285,8 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     at = F.coalesce(F.array_position("us", F.col("u")), F.lit(0)).cast("int")
     own = F.when(at > 0, F.get("own", at - 1)).otherwise(0.0)
     answers = asked.drop("n").join(learned, "w", "left").select(
-        "segment", "place", F.coalesce("count", F.lit(0)).alias("count"), (own + back_off * F.coalesce("parent", F.lit(unknown))).alias("p"))
+        "segment", "place", F.coalesce("count", F.lit(0)).alias("count"),
+        (own + back_off * F.coalesce("parent", F.lit(unknown))).cast("float").alias("p"))
     train_tokens = int(customers.sum())
     scored = segments.select("segment", "ids", "ends", "places").groupBy("segment").cogroup(answers.groupBy("segment")).applyInArrow(
         _score_segment(train_tokens, vocabulary), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
