@@ -31,7 +31,7 @@ CONTEXT_WORDS = 31
 STRENGTH = 1.0
 SWEEPS, SAMPLES = 2, 4
 # Words in one segment, unless a text is longer.
-SEGMENT_WORDS = 3_000_000
+SEGMENT_WORDS = 5_000_000
 END = np.uint64(0xE0D)
 
 
