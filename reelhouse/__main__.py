@@ -16,6 +16,7 @@ are passed the usual way with ``--conf``.
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ from reelhouse.plans.reports import write_standard_reports
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schemas import TABLE_ORDER
 from reelhouse.sources.tables import read_sources
+from reelhouse.sources.versions import tables_version
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -56,12 +58,12 @@ def main(argv: list[str] | None = None) -> None:
         if args.csv:
             print(load_csv_folder(spark, args.csv, wh, args.batch_no, args.name))
         elif args.incremental:
-            batches = sorted(r[0] for r in read_sources(spark, args.tables).movies
-                             .select("batch_no").distinct().collect())
-            for outcome in incremental_load(wh, read_sources(spark, args.tables), batches):
+            # Deliveries of another folder are other loads; a folder may gain deliveries.
+            folder = hashlib.sha256(args.tables.rstrip("/").encode()).hexdigest()[:12]
+            for outcome in incremental_load(wh, read_sources(spark, args.tables), prefix=args.name or f"delivery-{folder}"):
                 print(outcome)
         else:
-            print(full_load(wh, read_sources(spark, args.tables), args.name or "full"))
+            print(full_load(wh, read_sources(spark, args.tables), args.name or f"full-{tables_version(spark, args.tables)}"))
         wh.row_counts().show(truncate=False)
     elif args.command == "reports":
         write_standard_reports(Warehouse.open(spark, args.warehouse), args.out).show(truncate=False)

@@ -11,6 +11,7 @@ from reelhouse.plans.model import Clean, clean
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.session import scratch_path, shared_dir
 from reelhouse.sources.tables import Sources, read_sources
+from reelhouse.sources.versions import tables_version
 
 _LOADED: dict[tuple[str, str], Warehouse] = {}
 
@@ -24,14 +25,14 @@ def cleaned(spark: SparkSession, tables_dir: str) -> Clean:
 
 
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse after a full load of ``tables_dir``, loaded once per session.
+    """The warehouse after a full load of ``tables_dir``, loaded once per session and state of its files.
 
     It lives below the shared checkpoint folder.  The load is named, so a
     second call (or a restarted application that finds the folder) reuses
     the committed load instead of appending the facts again.
     """
     base = shared_dir(spark)
-    key = (base, tables_dir.rstrip("/"))
+    key = (base, f"{tables_dir.rstrip('/')}@{tables_version(spark, tables_dir)}")
     wh = _LOADED.get(key)
     if wh is None:
         digest = hashlib.sha1(key[1].encode()).hexdigest()[:16]

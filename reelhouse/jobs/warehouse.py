@@ -14,8 +14,9 @@ from reelhouse.operators.keys import assign_keys
 from reelhouse.plans import audits, reports
 from reelhouse.plans.load import full_load, incremental_load, reset_warehouse, run_load
 from reelhouse.plans import model
-from reelhouse.plans.warehouse import STEP_DIMENSIONS, append_facts, insert_if_absent
-from reelhouse.session import scratch_path
+from reelhouse.plans.warehouse import STEP_DIMENSIONS, Warehouse, append_facts, insert_if_absent
+from reelhouse.session import scratch_path, shared_dir
+from reelhouse.sources.versions import tables_version
 
 
 # ---------------------------------------------------------------- loads
@@ -27,9 +28,13 @@ def warehouse_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load deliveries 1 to 8 one at a time into a growing warehouse."""
-    wh = fresh_warehouse(spark, "incremental")
-    incremental_load(wh, sources(spark, tables_dir))
+    """Load deliveries 1 to 8 one at a time into a growing warehouse.
+
+    The warehouse belongs to the state of the tables, so a restarted job finds it
+    and goes on after the last complete delivery.
+    """
+    wh = Warehouse.open_or_create(spark, f"{shared_dir(spark)}/reelhouse/incremental-{tables_version(spark, tables_dir)}")
+    incremental_load(wh, sources(spark, tables_dir), range(1, 9))
     return wh.row_counts()
 
 

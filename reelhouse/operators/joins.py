@@ -4,13 +4,10 @@ A side is broadcast only when an upper bound on its size in bytes is known
 (from the warehouse's commit log, which records each segment's size, or
 from how the side was built) and under the limit.
 
-Otherwise a key lookup splits off its hot keys: keys that more than
-``hot_rows`` events share (one movie or user may hold a third of all
-events).  Those events join a broadcast of just their dimension rows; the
-rest take a sort-merge join, which no longer sees the hot keys.  The hot
-set is counted before it is broadcast and the split is skipped when it is
-larger than ``max_hot_keys``; adaptive execution's skew-join splitting
-then remains as the fallback.
+Otherwise one key may hold a large part of all events, and would meet in one
+task.  Keys with more events than a partition holds on average are salted: their
+events are spread by a hash of the whole row, and their few dimension rows are
+repeated once per salt.  The events are joined once, in one shuffle.
 """
 
 from __future__ import annotations
@@ -20,14 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import shared_dir
-
 # Largest estimated size, in bytes, of a side that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Events sharing one key beyond which the key is joined apart as a hot key,
-# and the most hot keys whose dimension rows are broadcast.
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
 
 
 def bounded_broadcast(df: DataFrame, byte_bound: int | None,
@@ -53,35 +44,26 @@ def lookup_keys(
     """
     if byte_bound is not None and byte_bound <= max_bytes:
         return events.join(F.broadcast(key_map), on, how)
-    return split_hot_keys_join(events, key_map, on, how)
+    return salted_join(events, key_map, on, how)
 
 
-def split_hot_keys_join(
-    events: DataFrame,
-    key_map: DataFrame,
-    on: str,
-    how: str = "left",
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """Join ``events`` to a large ``key_map`` with its hot keys joined apart.
+def salted_join(events: DataFrame, key_map: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join ``events`` to a large ``key_map``, with the events of frequent keys spread over many tasks.
 
-    Counting events per key is a partial aggregation, so even a key with a
-    third of all events costs one small row per map task.  Every event
-    lands in exactly one branch: hot keys in the broadcast branch, all
-    others (null keys included) in the sort-merge branch.
+    Fewer keys than partitions can exceed the mean partition, so the list of
+    frequent keys is short.  Counting them is a partial aggregation of one column.
     """
-    shared_dir(events.sparkSession)
-    per_key = events.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = per_key.where(F.col("_n") > hot_rows).select(on).checkpoint()
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_key = events.groupBy(on).agg(F.count("*").alias("_n"))
+    total = events.select(on).count()
+    frequent = per_key.where(F.col("_n") > total / partitions).collect()
+    if not frequent:
         return events.join(key_map, on, how)
-    hot_keys = F.broadcast(hot)
-    hot_map = F.broadcast(key_map.join(hot_keys, on, "left_semi"))
-    hot_part = events.join(hot_keys, on, "left_semi").join(hot_map, on, how)
-    cold_part = events.join(hot_keys, on, "left_anti").join(key_map, on, how)
-    return hot_part.unionByName(cold_part)
+    salts = -(-max(r["_n"] for r in frequent) * partitions // total)
+    hot = F.coalesce(F.col(on).isin([r[on] for r in frequent if r[on] is not None]), F.lit(True))
+    spread = events.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(*events.columns), F.lit(salts))).otherwise(0).cast("int"))
+    every = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return spread.join(key_map.withColumn("_salt", F.explode(every)), [on, "_salt"], how).drop("_salt")
 
 
 def star_join(

@@ -38,6 +38,7 @@ from reelhouse.plans.warehouse import (
     insert_if_absent,
 )
 from reelhouse.sources.tables import Sources
+from reelhouse.sources.versions import input_version
 
 # Tables emptied by a reset, facts first.  The tag dimension keeps its rows.
 RESET_TABLES = ("fact_rating", "fact_tag", "dim_movie", "dim_user", "dim_date")
@@ -119,14 +120,14 @@ def full_load(wh: Warehouse, sources: Sources, load_name: str = "full") -> LoadO
 
 
 def incremental_load(
-    wh: Warehouse, sources: Sources, deliveries: Iterable[int] = range(1, 9), prefix: str = "delivery"
+    wh: Warehouse, sources: Sources, deliveries: Iterable[int] | None = None, prefix: str = "delivery"
 ) -> list[LoadOutcome]:
-    """Load numbered deliveries one at a time, in order.
+    """Load numbered deliveries one at a time, in order; by default all that have rows.
 
     Each delivery is its own named load, so a rerun skips the deliveries
     already committed and continues with the first incomplete one.
     """
-    return [run_load(wh, sources.delivery(b), f"{prefix}-{b}") for b in deliveries]
+    return [run_load(wh, sources.delivery(b), f"{prefix}-{b}") for b in (sources.delivery_numbers() if deliveries is None else deliveries)]
 
 
 def reset_warehouse(wh: Warehouse) -> int:
@@ -145,9 +146,10 @@ def load_csv_folder(spark, folder: str, wh: Warehouse, batch_no: int = 1,
 
     The whole pipeline in one call: the three CSV scans, cleaning, the
     dimension commit and the fact commit.  The load name defaults to the
-    delivery number, so running the same delivery again is skipped.
+    delivery number and the state of the files, so running the same delivery
+    again is skipped and other files are loaded.
     """
     from reelhouse.sources.csv import read_csv_sources
 
     sources = read_csv_sources(spark, folder, batch_no)
-    return run_load(wh, sources, load_name or f"csv-{batch_no}")
+    return run_load(wh, sources, load_name or f"csv-{batch_no}-{input_version(spark, folder)}")

@@ -10,8 +10,9 @@ rows are padded with nulls rather than rejected.
 ``src_line`` numbers catalogue lines in file order: the row position is
 captured at the scan, before any shuffle, and turned into dense numbers
 with :func:`reelhouse.operators.keys.assign_keys`.  A catalogue file may
-hold quoted newlines, so it is read whole (``multiLine``); event files are
-read line by line by default so large files split across tasks.
+hold quoted newlines, and so may tags; both are read whole (``multiLine``).
+Ratings are read line by line, so large files split across tasks.  Tag files
+known to hold no newlines can be read that way too.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def scan_ratings_csv(
 
 
 def scan_tags_csv(
-    spark: SparkSession, path: str, batch_no: int = 1, multiline: bool = False,
+    spark: SparkSession, path: str, batch_no: int = 1, multiline: bool = True,
     tokens: Sequence[str] = MISSING_VALUE_TOKENS,
 ) -> DataFrame:
     """Tag events of a tags CSV; tag text is kept exactly as typed."""
@@ -103,12 +104,12 @@ def scan_tags_csv(
 
 
 def read_csv_sources(
-    spark: SparkSession, folder: str, batch_no: int = 1, multiline_events: bool = False
+    spark: SparkSession, folder: str, batch_no: int = 1, multiline_tags: bool = True
 ) -> Sources:
     """The three CSV files of one delivery folder."""
     root = folder.rstrip("/")
     return Sources(
         movies=scan_movies_csv(spark, f"{root}/movies.csv", batch_no),
-        ratings=scan_ratings_csv(spark, f"{root}/ratings.csv", batch_no, multiline_events),
-        tags=scan_tags_csv(spark, f"{root}/tags.csv", batch_no, multiline_events),
+        ratings=scan_ratings_csv(spark, f"{root}/ratings.csv", batch_no),
+        tags=scan_tags_csv(spark, f"{root}/tags.csv", batch_no, multiline_tags),
     )

@@ -97,29 +97,23 @@ class Sources:
         return Sources(spark.createDataFrame([], schemas.MOVIES), ratings,
                        spark.createDataFrame([], schemas.TAGS))
 
+    def delivery_numbers(self) -> list[int]:
+        """The deliveries that brought rows to any of the three tables, in order."""
+        numbers = [t.select("batch_no") for t in (self.movies, self.ratings, self.tags)]
+        found = numbers[0].unionByName(numbers[1]).unionByName(numbers[2]).dropna().distinct()
+        return sorted(r.batch_no for r in found.collect())
+
     def deliveries(self, up_to: int) -> Sources:
         """Rows of deliveries 1 to ``up_to``."""
         keep = F.col("batch_no") <= F.lit(up_to)
         return Sources(self.movies.where(keep), self.ratings.where(keep), self.tags.where(keep))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
-
-    A delivery written as one large row group is read by a single task;
-    repartitioning it once lets every following step run in parallel.  Scans
-    that already have enough splits are left alone, so large inputs pay no
-    extra shuffle.  Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_sources(spark: SparkSession, tables_dir: str) -> Sources:
     """Scan ``movies``, ``ratings`` and ``tags`` Parquet tables in one folder."""
     root = tables_dir.rstrip("/")
     return Sources(
         movies=scan_movies(spark, f"{root}/movies.parquet"),
-        ratings=normalize_ratings(spread(spark.read.parquet(f"{root}/ratings.parquet"))),
-        tags=normalize_tags(spread(spark.read.parquet(f"{root}/tags.parquet"))),
+        ratings=scan_ratings(spark, f"{root}/ratings.parquet"),
+        tags=scan_tags(spark, f"{root}/tags.parquet"),
     )

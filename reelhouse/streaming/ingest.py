@@ -1,7 +1,7 @@
 """Streaming ingest of rating events into the warehouse.
 
 The catalogue is loaded first.  Each micro-batch of landing ratings is then
-loaded as a named load, ``<label>-<batch id>``: it inserts the users and
+loaded as a named load, ``<label>-<query id>-<batch id>``: it inserts the users and
 days it brings, resolves its ratings against the stored dimensions and
 appends them to the rating fact.  A micro-batch replayed after a restart
 finds its load committed and is skipped, or resumes the step it had not
@@ -36,11 +36,19 @@ def ingest_ratings_batch(wh: Warehouse, ratings: DataFrame, batch_id: int, label
 def start_rating_ingest(
     wh: Warehouse, ratings_stream: DataFrame, checkpoint: str, label: str = "stream"
 ) -> StreamingQuery:
-    """Start ingesting landing ratings; runs until the landed files are consumed."""
+    """Start ingesting landing ratings; runs until the landed files are consumed.
+
+    Batches are numbered from 0 for each new checkpoint.  The query id that Spark keeps in the
+    checkpoint tells two streams apart, and stays the same when a stream restarts.
+    """
+    context = wh.spark.sparkContext
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        query = context.getLocalProperty("sql.streaming.queryId")
+        ingest_ratings_batch(wh, batch, batch_id, f"{label}-{query}")
+
     return (
-        ratings_stream.writeStream.foreachBatch(
-            lambda batch, batch_id: ingest_ratings_batch(wh, batch, batch_id, label)
-        )
+        ratings_stream.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -49,22 +49,26 @@ def test_recorded_size_bounds_the_text(spark, scratch):
         assert wh.byte_size(name) >= text + 8 * wh.row_count(name)
 
 
-def test_hot_keys_are_joined_apart_and_no_row_is_lost(spark):
-    from reelhouse.operators.joins import split_hot_keys_join
+def test_frequent_keys_are_salted_and_no_row_is_lost(spark, scratch):
+    from reelhouse.operators.joins import salted_join
 
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         # One key holds a third of the events; a few events have no key or an unknown one.
-        rows = [(0,)] * 300 + [(k,) for k in range(1, 601)] + [(None,)] * 5 + [(999,)] * 3
-        events = spark.createDataFrame(rows, "k long")
+        rows = [(0, i) for i in range(300)] + [(k, k) for k in range(1, 601)] + [(None, 1)] * 5 + [(999, 2)] * 3
+        spark.createDataFrame(rows, "k long, v long").write.parquet(f"{scratch}/events")
+        events = spark.read.parquet(f"{scratch}/events")
         keys = spark.range(0, 700).select(F.col("id").alias("k"), (F.col("id") * 10).alias("key"))
-        split = split_hot_keys_join(events, keys, "k", "left", hot_rows=50)
         plain = events.join(keys, "k", "left")
-        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-        plan = plan_of(split)
-        assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
-        inner = split_hot_keys_join(events, keys, "k", "inner", hot_rows=50)
-        assert inner.count() == 900
+        salted = salted_join(events, keys, "k", "left")
+        assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        assert salted_join(events, keys, "k", "inner").count() == 900
+        # Chained lookups read the events once.
+        other = keys.select(F.col("k").alias("v"), F.col("key").alias("other"))
+        third = keys.select("key", F.col("k").alias("back"))
+        chained = salted_join(salted_join(salted, other, "v"), third, "key")
+        assert plan_of(chained).count("FileScan parquet") == 1
+        assert chained.count() == len(rows)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

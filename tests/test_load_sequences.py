@@ -143,3 +143,32 @@ def test_compaction_keeps_rows_and_keys(spark, scratch):
     reopened = Warehouse.open(spark, wh.root)
     assert keys(reopened, "fact_rating", ["rating_id", "date_key", "user_key", "movie_key", "rating"]) == before
     assert reopened.completed_steps("again") == {"dimensions", "facts"}
+
+
+def test_other_folders_and_late_tables_are_loaded(spark, scratch):
+    """A second CSV folder, a ninth delivery and one without catalogue lines all arrive."""
+    import shutil
+    from pathlib import Path
+
+    from reelhouse.plans.load import load_csv_folder
+
+    edge = str(Path(__file__).parent / "fixtures" / "edge")
+    shutil.copytree(edge, f"{scratch}/second")
+    # A made-up tag with a line break inside.
+    with open(f"{scratch}/second/tags.csv", "a", encoding="utf-8") as tags:
+        tags.write('1,1,"two\nlines",0\n')
+    wh = Warehouse.create(spark, f"{scratch}/two-folders")
+    assert load_csv_folder(spark, edge, wh).status == "loaded"
+    assert load_csv_folder(spark, edge, wh).status == "skipped"
+    once = wh.row_count("fact_rating")
+    assert load_csv_folder(spark, f"{scratch}/second", wh).status == "loaded"
+    assert wh.row_count("fact_rating") == 2 * once
+    assert wh.table("dim_tag").where("tag = 'two\nlines'").count() == 1
+
+    movies = spark.createDataFrame([(1, "A", "X", 1, 1)], "movie_id long, title string, genres string, batch_no int, src_line long")
+    ratings = spark.createDataFrame([(7, 1, 4.0, 0, 2), (8, 1, 3.0, 0, 9)], "user_id long, movie_id long, rating double, ts long, batch_no int"
+                                    ).selectExpr("*", "timestamp'2020-01-01' landed_at")
+    tags = spark.createDataFrame([], "user_id long, movie_id long, tag string, ts long, batch_no int, landed_at timestamp")
+    wh = Warehouse.create(spark, f"{scratch}/nine")
+    incremental_load(wh, Sources(movies, ratings, tags))
+    assert wh.row_count("fact_rating") == 2
