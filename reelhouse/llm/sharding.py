@@ -60,7 +60,7 @@ def number_rows(table: DataFrame, id_col: str, ties: Column) -> tuple[DataFrame,
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = table.select(F.col(id_col).cast("double").alias("id")).approxQuantile(
         "id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
-    bucketizer = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol="_id", outputCol="_range")
+    bucketizer = Bucketizer(splits=[-inf, *sorted(set(cuts) or {0.0}), inf], inputCol="_id", outputCol="_range")
     ids = F.coalesce(F.col(id_col).cast("double"), F.lit(-inf))
     ranged = bucketizer.transform(table.withColumn("_id", ids)).drop("_id")
     counts = sorted(ranged.groupBy("_range").count().collect())

@@ -9,6 +9,7 @@ word beginnings, which catch inflected and compound forms.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ PREFIX_BYTES = 5
 FACTORS = 4
 # A hashed term needs this many training texts to carry weight.
 MIN_TEXTS = 5
+# And it must tell toxic texts from others at least so clearly.
+MIN_CHI_SQUARED = 10.0
 
 
 def find_terms(data: np.ndarray, ends: np.ndarray) -> TermLists:
@@ -41,9 +44,23 @@ def margins(x: TermLists, bias: float, table: np.ndarray) -> np.ndarray:
     return bias + linear[:, 0] + 0.5 * (linear[:, 1:] ** 2 - squares).sum(1)
 
 
-def fit(x: TermLists, labels: np.ndarray, epochs: int = 4, step: float = 0.1, batch: int = 64,
+def telling_terms(x: TermLists, labels: np.ndarray) -> np.ndarray:
+    """Which terms are in at least ``MIN_TEXTS`` texts and depend on the label beyond chance (chi-squared)."""
+    size = 1 << TERM_BITS
+    texts = np.bincount(x.terms, minlength=size)
+    toxic = np.bincount(x.terms, np.repeat(labels, x.counts), size)
+    rate = (labels.sum() + 1) / (len(labels) + 2)
+    expected = texts * rate
+    spread = texts * rate * (1 - rate) * np.maximum(1 - texts / (len(labels) + 1), 1e-9)
+    return (texts >= MIN_TEXTS) & ((toxic - expected) ** 2 >= MIN_CHI_SQUARED * spread)
+
+
+def fit(x: TermLists, labels: np.ndarray, steps: int = 800, step: float = 0.1, batch: int = 64,
         seed: int = 7) -> dict:
-    """Fit by stochastic gradient steps scaled per parameter; a fifth of the texts calibrates."""
+    """Fit by stochastic gradient steps scaled per parameter; a fifth of the texts calibrates.
+
+    The number of steps is fixed, so a small sample is gone through more often.
+    """
     known = np.flatnonzero(~np.isnan(labels))
     rng = np.random.default_rng(seed)
     size = 1 << TERM_BITS
@@ -51,12 +68,12 @@ def fit(x: TermLists, labels: np.ndarray, epochs: int = 4, step: float = 0.1, ba
     table[:, 1:] = rng.normal(0, 0.02, (size, FACTORS))
     rate = (labels[known].sum() + 1) / (len(known) + 2)
     bias = bias_start = float(np.log(rate / (1 - rate)))
-    used = np.bincount(x.take(known).terms, minlength=size) >= MIN_TEXTS
+    used = telling_terms(x.take(known), labels[known])
     table[~used] = 0
     past, past_bias = np.full_like(table, 0.01), 0.01
     held = rng.random(len(known)) < 0.2
     train, check = known[~held], known[held]
-    for _ in range(epochs):
+    for _ in range(ceil(steps * batch / len(train)) if len(train) else 0):
         rng.shuffle(train)
         for at in range(0, len(train), batch):
             rows = train[at:at + batch]
