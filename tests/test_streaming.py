@@ -125,3 +125,20 @@ def test_late_ratings_are_dropped_after_their_day_closes(spark, scratch, catalog
     assert got[d(2000, 1, 1)] == 2 and got[d(2000, 1, 2)] == 1
     assert d(2000, 1, 3) not in got and d(2000, 1, 4) not in got
     assert got[d(2001, 2, 4)] == 1 and got[d(2004, 5, 19)] == 1
+
+
+def test_two_streams_into_one_warehouse_store_both(spark, scratch):
+    """Each stream numbers its batches from 0; neither is taken for the other."""
+    from reelhouse.plans.warehouse import Warehouse
+    from reelhouse.streaming.ingest import load_catalogue, start_rating_ingest
+
+    wh = Warehouse.create(spark, f"{scratch}/two-streams")
+    load_catalogue(wh, spark.createDataFrame(
+        [(1, "A", "X", 1, 1)], "movie_id long, title string, genres string, batch_no int, src_line long"))
+    for user in (1, 2):
+        rows = spark.createDataFrame([(user, 1, 4.0, 0, 1)], "user_id long, movie_id long, rating double, ts long, batch_no int")
+        rows.selectExpr("*", "timestamp'2020-01-01' landed_at").write.parquet(f"{scratch}/landed-{user}")
+        landed = spark.read.parquet(f"{scratch}/landed-{user}")
+        stream = spark.readStream.schema(landed.schema).parquet(f"{scratch}/landed-{user}")
+        start_rating_ingest(wh, stream, f"{scratch}/progress-{user}").awaitTermination()
+    assert wh.row_count("fact_rating") == 2
