@@ -19,7 +19,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from reelhouse.operators.cleaning import require_movie_ids
-from reelhouse.operators.keys import assign_keys
 from reelhouse.plans.model import (
     MOVIE_MEMBER_ORDER,
     build_dim_date,
@@ -35,6 +34,7 @@ from reelhouse.plans.warehouse import (
     STEP_FACTS,
     Segment,
     Warehouse,
+    append_facts,
     insert_if_absent,
 )
 from reelhouse.sources.tables import Sources
@@ -86,18 +86,12 @@ def fact_rows(wh: Warehouse, sources: Sources) -> dict[str, DataFrame]:
 def load_facts(wh: Warehouse, sources: Sources, load_name: str) -> int:
     """Append both facts in one commit.
 
-    Both facts are keyed and materialised before either is written, and
-    neither is visible until the commit, so a stop part-way leaves only
+    Neither is visible until the commit, so a stop part-way leaves only
     unreferenced files.
     """
-    rows = fact_rows(wh, sources)
-    ids = {"fact_rating": "rating_id", "fact_tag": "tagging_id"}
-    keyed = dict(zip(rows, _concurrently([
-        (lambda name=name: assign_keys(rows[name], ids[name], start=wh.next_key(name)))
-        for name in rows
-    ])))
     segments: list[Segment] = _concurrently([
-        (lambda name=name: wh.write_keyed(name, keyed[name], load_name)) for name in keyed
+        (lambda name=name, rows=rows: append_facts(wh, name, rows, load_name))
+        for name, rows in fact_rows(wh, sources).items()
     ])
     return wh.commit(load_name, STEP_FACTS, [s for s in segments if s.rows > 0])
 

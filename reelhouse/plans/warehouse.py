@@ -221,14 +221,33 @@ class Warehouse:
     # -------------------------------------------------------------- writes
     def write_keyed(self, table_name: str, keyed: Keyed, load_name: str) -> Segment:
         """Write a keyed frame as a new, uncommitted segment of a table."""
-        spec = TABLES[table_name]
         if keyed.rows == 0:
             return Segment(table_name, None, 0, keyed.first_key, keyed.last_key, 0)
+        segment = self._write_segment(table_name, keyed.frame, load_name)
+        return Segment(table_name, segment, keyed.rows, keyed.first_key, keyed.last_key, keyed.bytes)
+
+    def _write_segment(self, table_name: str, rows: DataFrame, load_name: str) -> str:
         tag = re.sub(r"[^A-Za-z0-9_.-]", "_", load_name)
         segment = f"{tag}-{uuid.uuid4().hex[:12]}"
-        frame = keyed.frame.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        frame.write.parquet(f"{self.root}/{table_name}/{segment}")
-        return Segment(table_name, segment, keyed.rows, keyed.first_key, keyed.last_key, keyed.bytes)
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[table_name].schema.fields])
+        typed.write.parquet(self.segment_path(table_name, segment))
+        return segment
+
+    def write_facts(self, table_name: str, rows: DataFrame, load_name: str) -> Segment:
+        """Write fact rows, once, as a new, uncommitted segment with fresh row ids.
+
+        Ids are unique and follow the largest one stored, but have gaps between
+        partitions.  The row count and largest id come from the written files.
+        """
+        spec = TABLES[table_name]
+        first = self.next_key(table_name)
+        numbered = rows.withColumn(spec.primary_key, F.monotonically_increasing_id() + first)
+        segment = self._write_segment(table_name, numbered, load_name)
+        written = self.spark.read.schema(spec.schema).parquet(self.segment_path(table_name, segment))
+        n, last = written.agg(F.count(F.lit(1)), F.max(spec.primary_key)).first()
+        if n == 0:
+            return Segment(table_name, None, 0, first, first - 1, 0)
+        return Segment(table_name, segment, n, first, last, 8 * len(spec.schema) * n)
 
     def clone(self, root: str) -> Warehouse:
         """A new warehouse at ``root`` holding the same rows, without copying data.
@@ -298,9 +317,7 @@ def insert_if_absent(
 
 def append_facts(wh: Warehouse, table_name: str, rows: DataFrame, load_name: str = "append") -> Segment:
     """Write fact rows with fresh row ids; nothing is deduplicated."""
-    spec = TABLES[table_name]
-    keyed = assign_keys(rows, spec.primary_key, start=wh.next_key(table_name))
-    return wh.write_keyed(table_name, keyed, load_name)
+    return wh.write_facts(table_name, rows, load_name)
 
 
 def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
