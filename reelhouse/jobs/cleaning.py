@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.common import cleaned, sources
 from reelhouse.operators import cleaning as ops
-from reelhouse.plans import audits
-from reelhouse.plans import model
+from reelhouse.plans import audits, history, model
 
 
 def scan_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +83,15 @@ def rating_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rating delivery: received, clean, unknown-movie, repeated and late rows."""
     return audits.delivery_quality_report(sources(spark, tables_dir))
+
+
+def build_movie_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of each movie's title and genres, with its ratings."""
+    rows = cleaned(spark, tables_dir)
+    return history.movie_history(rows.movies, rows.ratings)
+
+
+def tag_events_with_own_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean tag events with the rating their user had last given the movie by then."""
+    rows = cleaned(spark, tables_dir)
+    return history.tags_with_own_rating(rows.tags, rows.ratings)

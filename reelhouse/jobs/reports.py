@@ -104,6 +104,18 @@ def movie_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.movie_pair_counts(loaded_warehouse(spark, tables_dir))
 
 
+def ratings_per_listed_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.ratings_per_listed_genre(loaded_warehouse(spark, tables_dir))
+
+
+def popularity_rating_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.popularity_rating_correlation(loaded_warehouse(spark, tables_dir))
+
+
+def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.user_cohort_retention(loaded_warehouse(spark, tables_dir))
+
+
 def approx_median_rating_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.approx_median_rating_per_title(loaded_warehouse(spark, tables_dir))
 

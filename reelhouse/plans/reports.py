@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelhouse.operators.aggregates import order_by, top_k
 from reelhouse.operators.joins import bounded_broadcast, lookup_keys, star_join
@@ -302,6 +303,44 @@ def movie_pair_counts(wh: Warehouse) -> DataFrame:
     )
 
 
+def ratings_per_listed_genre(wh: Warehouse) -> DataFrame:
+    """Count and mean per genre, each rating counted under every genre its movie lists."""
+    movies = _dim(wh, "dim_movie", "movie_key", "movie_id")
+    per_movie = _ratings_by_movie_key(wh).join(movies, "movie_key").groupBy("movie_id").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s")
+    )
+    listed = per_movie.join(_dim(wh, "dim_movie", "movie_id", "genre"), "movie_id")
+    return order_by(_with_mean(listed, ["genre"]), "n_ratings", "genre")
+
+
+def popularity_rating_correlation(wh: Warehouse, count_above: int = 50) -> DataFrame:
+    """Pearson correlation of rating count and mean over titles with more than ``count_above`` ratings.
+
+    Null when all titles agree in one of the two, or fewer than two take part.
+    """
+    titles = title_summary(wh).where(F.col("n_ratings") > count_above)
+    sums = titles.agg(
+        _n().alias("n_titles"), F.covar_pop("n_ratings", "avg_rating").alias("together"),
+        F.stddev_pop("n_ratings").alias("x"), F.stddev_pop("avg_rating").alias("y"),
+    )
+    defined = (F.col("x") > 0) & (F.col("y") > 0)
+    return sums.select("n_titles", F.when(defined, F.col("together") / F.col("x") / F.col("y")).alias("correlation"))
+
+
+def user_cohort_retention(wh: Warehouse) -> DataFrame:
+    """For users grouped by the year of their first rating: who still rates in each later year."""
+    dated = star_join(wh.table("fact_rating").select("user_key", "date_key"),
+                      wh.table("dim_date").select("date_key", "year"), "date_key", wh.byte_size("dim_date"))
+    active = dated.groupBy("user_key", "year").agg(_n().alias("n"))
+    first_year = F.min("year").over(Window.partitionBy("user_key"))
+    per_year = active.withColumn("first_year", first_year).groupBy("first_year", "year").agg(
+        _n().alias("n_users"), F.sum("n").alias("n_ratings")
+    )
+    # Everyone in a group rated in its first year, which therefore has its full size.
+    members = F.max("n_users").over(Window.partitionBy("first_year"))
+    return order_by(per_year.withColumn("share", F.col("n_users") / members), None, ["first_year", "year"])
+
+
 # ------------------------------------------------------------- approximate
 def approx_median_rating_per_title(wh: Warehouse, count_above: int = 50,
                                    accuracy: int = 10000) -> DataFrame:

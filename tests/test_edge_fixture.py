@@ -90,3 +90,23 @@ def test_counts_sum_to_the_fact(loaded):
     assert sum(r[1] for r in rows(reports.genre_popularity(loaded))) == n
     assert sum(r[1] for r in rows(reports.ratings_per_year(loaded))) == n
     assert sum(r[1] for r in rows(reports.rating_distribution(loaded))) == n
+
+
+def test_ratings_count_under_every_listed_genre(loaded):
+    got = rows(reports.ratings_per_listed_genre(loaded))
+    assert [(g, n) for g, n, _ in got] == [
+        ("Comedy", 3), ("Action", 2), ("Drama", 2), ("Sci-Fi", 2), ("(no genres listed)", 1), ("Horror", 1)]
+    assert {g: m for g, _, m in got}["Drama"] == pytest.approx(2.75)
+
+
+def test_popularity_rating_correlation(loaded):
+    (n, correlation), = rows(reports.popularity_rating_correlation(loaded, count_above=0))
+    assert n == 4 and correlation == pytest.approx(0.5 / 2.75**0.5)
+    # Both titles with several ratings have three of them.
+    assert rows(reports.popularity_rating_correlation(loaded, count_above=1)) == [(2, None)]
+    assert rows(reports.popularity_rating_correlation(loaded)) == [(0, None)]
+
+
+def test_user_cohort_retention(loaded):
+    assert rows(reports.user_cohort_retention(loaded)) == [
+        (1999, 1999, 1, 1, 1.0), (1999, 2000, 1, 1, 1.0), (2000, 2000, 2, 6, 1.0)]
