@@ -26,7 +26,9 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 32_000_000
 # Positions between two documents, more than any slack, so that no match spans them.
 _GAP = 1024
-_CANDIDATES_AT_ONCE = 2_000_000
+_CANDIDATES_AT_ONCE = 500_000
+# Text that one segment indexes, unless a document is longer.
+SEGMENT_BYTES = 2_000_000
 INDEX_SCHEMA = ("segment string, doc_ids binary, doc_starts binary, doc_words binary, "
                 "terms binary, term_ends binary, positions binary")
 
@@ -35,7 +37,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index the documents of each text group; column 0 holds row keys, column 1 texts."""
     for batch in batches:
         keys = batch.column(0).to_numpy(zero_copy_only=False)
-        for first, end, data, ends in text_groups(batch.column(1)):
+        for first, end, data, ends in text_groups(batch.column(1), SEGMENT_BYTES):
             w = words(data, ends, ALNUM)
             bounds = w.first_words()
             counts = np.diff(bounds)
@@ -130,7 +132,9 @@ def search_segment(segment: dict, windows: np.ndarray, lengths: np.ndarray, slac
 def _search(item_ids: list[str], windows: np.ndarray, lengths: np.ndarray, owner: np.ndarray, slack: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for segment in batch.to_pylist():
+            for row in range(len(batch)):
+                # One segment at a time is copied out of the batch.
+                segment = batch.slice(row, 1).to_pylist()[0]
                 window, start = search_segment(segment, windows, lengths, slack)
                 doc_starts = np.frombuffer(segment["doc_starts"], np.int64)
                 doc_words = np.frombuffer(segment["doc_words"], np.int32)
