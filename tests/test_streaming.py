@@ -19,7 +19,7 @@ from reelhouse import schemas
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.landing import stream_ratings, stream_tags
 from reelhouse.streaming import counts, ingest
-from reelhouse.streaming.epochs import latest_epoch, latest_per_key
+from reelhouse.streaming.epochs import epoch_writer, latest_epoch, latest_per_key
 
 DAY = 86400
 T0 = 946684800  # 2000-01-01
@@ -100,18 +100,26 @@ def test_top_tags_are_exact_texts(spark, scratch):
     assert got == [("fun", 3), (" fun", 1)]
 
 
-def test_dedup_keeps_first_arrival(spark, scratch):
+@pytest.mark.parametrize("files_per_trigger", [1, 10])
+def test_dedup_keeps_first_arrival(spark, scratch, files_per_trigger):
     landing, out = Path(scratch) / "landing", f"{scratch}/out"
     run_in_two_waves(spark, landing, RATING_CHUNKS, schemas.RATINGS,
-                     lambda: counts.start_dedup_ratings(stream_ratings(spark, str(landing), 1), out,
+                     lambda: counts.start_dedup_ratings(stream_ratings(spark, str(landing), files_per_trigger), out,
                                                         f"{scratch}/ckpt"))
-    got = spark.read.parquet(out)
+    got = counts.distinct_ratings(spark, out)
     assert got.count() == 8
     first = got.where("user_id = 1 AND movie_id = 10").collect()
     assert len(first) == 1 and first[0].first_batch == 1
     assert got.where("first_batch = 2").count() == 2
 
 
+def test_unfinished_attempts_are_ignored(spark, scratch):
+    out = f"{scratch}/out"
+    spark.range(1).write.parquet(f"{out}/epoch=0/attempt=0")
+    epoch_writer(out)(spark.range(3), 0)
+    assert latest_epoch(spark, out).count() == 3
+
+
 def test_late_ratings_are_dropped_after_their_day_closes(spark, scratch, catalogue):
     landing, out = Path(scratch) / "landing", f"{scratch}/out"
     ids = catalogue.select("movie_id")
