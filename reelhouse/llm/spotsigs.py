@@ -3,17 +3,21 @@
 A spot is a common word (the anchor) with the chain of content words that
 follow it; other common words in between are skipped.  Spots are dense in
 running text and rare in menus and lists, so a document is known by its set of
-spots.  Sets of very different length cannot be alike, so a
-comparison with a lower limit looks at the lengths first.
+spots.  Sets of very different length cannot be alike, so texts are compared
+only within partitions of similar set length, and there only if they share one
+of their rarest spots.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import shared_dir
+
 # Words that open a spot, and further common words that a chain skips, in English, German, French and Spanish.
 ANCHORS = ("the", "a", "is", "to", "of", "and", "der", "die", "und", "das", "le", "la", "les", "et", "de", "el", "que", "y")
 SKIPPED = ("an", "in", "it", "that", "was", "for", "on", "with", "be", "by", "this", "den", "von", "zu", "ist", "ein",
@@ -83,6 +87,47 @@ def likeness(a: str | Column, b: str | Column, at_least: float = 0.0) -> Column:
             .otherwise(common / (F.size(a) + F.size(b) - common)))
 
 
+def text_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, class_id): documents with equal spots form a class, named by its smallest id.
+
+    Null and empty texts form one class.  Rows without an id are left out.
+    """
+    prints = documents.select(F.col(id_col).alias("id"), spots(text_col).alias("spots")).where("id IS NOT NULL")
+    names = prints.groupBy("spots").agg(F.min("id").alias("class_id"))
+    return prints.join(names, "spots").select("id", "class_id")
+
+
+def similar_classes(documents: DataFrame, at_least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All pairs (a, b, likeness) of different spot sets that are ``at_least`` so alike, a having no more spots than b.
+
+    Sets are named as by ``text_classes``, so copies are compared once and not
+    listed as pairs.  Length partitions grow by 1 / ``at_least``, so a set's
+    partners lie in its own or the next one.  Two sets alike enough share a spot
+    among the rarest of each, as many as the limit allows to differ plus one.
+    """
+    if not 0 < at_least < 1:
+        raise ValueError("at_least must lie between 0 and 1")
+    shared_dir(documents.sparkSession)
+    sets = (documents.select(F.col(id_col).alias("id"), spots(text_col).alias("spots")).where("id IS NOT NULL AND size(spots) > 0")
+            .groupBy("spots").agg(F.min("id").alias("id")).withColumn("n", F.size("spots")).checkpoint())
+    postings = sets.select("id", "n", F.explode("spots").alias("spot"))
+    texts = postings.groupBy("spot").agg(F.count("*").alias("texts"))
+    by_rarity = postings.join(texts, "spot").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "spot"))).alias("spots"))
+    # The small margins keep pairs exactly at the limit in spite of rounding.
+    rarest = F.slice("spots", F.lit(1), F.col("n") - F.ceil(F.col("n") * at_least - 1e-9).cast("int") + 1)
+    partition = F.floor(F.log("n") / -log(at_least))
+    index = by_rarity.select("id", "n", partition.alias("partition"), F.explode(rarest.spot).alias("spot")).checkpoint()
+    small = index.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "spot",
+                         F.explode(F.array("partition", F.col("partition") + 1)).alias("partition"))
+    large = index.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "spot", "partition")
+    candidates = small.join(large, ["partition", "spot"]).where(
+        (F.col("n_a") >= at_least * F.col("n_b") - 1e-9) & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+    ).select("a", "b").distinct()
+    one, other = (sets.select(F.col("id").alias(name), F.col("spots").alias(f"spots_{name}")) for name in ("a", "b"))
+    compared = candidates.join(one, "a").join(other, "b").select("a", "b", likeness("spots_a", "spots_b", at_least - 1e-9).alias("likeness"))
+    return compared.where(F.col("likeness") >= at_least)
+
+
 def as_text(fingerprint: str | Column) -> Column:
     """A spot set as a string of eight hexadecimal digits per spot."""
     return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")

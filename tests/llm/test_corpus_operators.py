@@ -114,6 +114,26 @@ def test_spots_and_their_likeness(spark):
     assert frame.select(spotsigs.likeness("a", "b", at_least=0.9).alias("s")).collect()[1].s == 0
 
 
+@pytest.mark.parametrize("at_least", [0.5, 0.8])
+def test_similar_texts_are_all_found(spark, at_least):
+    rng = random.Random(8)
+    words = ["the", "of", "a"] + [f"word{i}" for i in range(60)]
+    texts: list[str | None] = [None, "", "one", "the end", "the end"]
+    for n in (5, 30, 150, 600):
+        for _ in range(6):
+            base = rng.choices(words, weights=[20, 20, 20] + [1] * 60, k=n)
+            texts += [" ".join(base)] * 2 + [" ".join(base[:n - cut] + rng.choices(words, k=cut)) for cut in (1, n // 20, n // 8, n // 4)]
+    rows = spark.createDataFrame([*enumerate(texts), (None, "the end")], "doc_id long, text string")
+    classes = {r.id: r.class_id for r in spotsigs.text_classes(rows).collect()}
+    sets = {r.doc_id: set(r.s) for r in rows.dropna(subset="doc_id").select("doc_id", spotsigs.spots("text").alias("s")).collect()}
+    assert classes == {i: min(j for j in sets if sets[j] == sets[i]) for i in sets}
+    names = sorted(set(classes.values()))
+    wanted = {frozenset((a, b)): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in names for b in names if a < b}
+    found = [(frozenset((r.a, r.b)), r.likeness) for r in spotsigs.similar_classes(rows, at_least).collect()]
+    assert len(found) == len(dict(found)) > 10
+    assert dict(found) == pytest.approx({pair: like for pair, like in wanted.items() if like >= at_least})
+
+
 def test_language_model_counts_and_adds_up(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices("the of A b c d e f".split(), weights=[9, 7, 5, 3, 2, 1, 1, 1], k=rng.randint(0, 40))) for _ in range(80)]
