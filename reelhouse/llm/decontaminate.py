@@ -28,7 +28,7 @@ BLOCK_BYTES = 32_000_000
 _GAP = 1024
 _CANDIDATES_AT_ONCE = 500_000
 # Text that one segment indexes, unless a document is longer.
-SEGMENT_BYTES = 2_000_000
+SEGMENT_BYTES = 1_000_000
 INDEX_SCHEMA = ("segment string, doc_ids binary, doc_starts binary, doc_words binary, "
                 "terms binary, term_ends binary, positions binary")
 
