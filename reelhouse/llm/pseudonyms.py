@@ -18,12 +18,17 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}
 ADDRESS = r"(?<!\d|\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 ISO_DATE = r"(?<!\d|\d-)\d{4}-\d{2}-\d{2}(?!\d|-\d)"
 DAY_FIRST_DATE = r"(?<!\d|\d[./])\d{2}[./]\d{2}[./]\d{4}(?!\d)"
-PHONE = r"(?<!\d)(?:\+?1[ .-]?)?\(?[2-9]\d{2}\)?[ .-]?[2-9]\d{2}[ .-]?\d{4}(?!\d|-\d)"
+PHONE = r"(?<!\d)(?:\+?1[ .-]?)?\(?[2-9]\d{2}\)?[ .-]?[2-9]\d{2}[ .-]?\d{4}(?!\d)"
 SOCIAL = r"(?<!\d|\d-)\d{3}-\d{2}-\d{4}(?!\d|-\d)"
-CARD = r"(?<!\d|\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
+UNBROKEN_CARD = r"(?<!\d)\d{13,19}(?!\d)"
+# Digits printed in groups; the first that fits and passes its checksum counts.
+CARD_GROUPS = [(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4)]
+# Any other grouping, as long as no further number stands next to it.
+LONE_CARD = r"(?<!\d|\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
+# First digits that card issuers use most.
+USUAL_START = "^(?:[3-6]|2[2-7])"
 PATTERNS = {"email": EMAIL, "address": ADDRESS, "iso_date": ISO_DATE, "day_first_date": DAY_FIRST_DATE,
-            "social": SOCIAL, "card": CARD, "phone": PHONE}
-ANY = "|".join(PATTERNS.values())
+            "social": SOCIAL, "card": r"\d(?:[ -]?\d){12,18}", "phone": PHONE}
 
 ROUNDS = 8
 # Dates move within these two centuries.
@@ -97,6 +102,40 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda a, d: a + d)
 
 
+def _valid_card(value: Column) -> Column:
+    return luhn_sum(_digits(value)) % 10 == 0
+
+
+def grouped_cards(text: Column) -> Column:
+    """The valid card numbers of a text that are written in groups of digits.
+
+    Every group is tried as a start, so numbers before and after a card don't hide it.
+    Where two overlap, one with the first digits of a usual issuer is preferred.
+    """
+    # A digit is asked for first, which passes over other signs quickly.
+    shapes = ["[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in CARD_GROUPS]
+    tried = F.concat(*[F.regexp_extract_all(text, F.lit(rf"(?=({shape})(?!\d))(?<!\d)"), F.lit(1)) for shape in shapes])
+
+    def hidden(card: Column, cards: Column) -> Column:
+        """Whether a likelier card begins inside this one."""
+        return ~card.rlike(USUAL_START) & F.exists(cards, lambda other: other.rlike(USUAL_START) & F.exists(
+            F.sequence(F.lit(5), F.length(card) - 3), lambda n: F.startswith(F.concat(F.substring(card, F.lit(1), n), other), card)))
+
+    valid = F.filter(F.array_distinct(tried), _valid_card)
+    usual = F.filter(valid, lambda card: ~hidden(card, valid))
+    others = "|".join([UNBROKEN_CARD, SOCIAL, ISO_DATE, PHONE])
+    lone = F.filter(F.regexp_extract_all(text, F.lit(LONE_CARD), F.lit(0)), lambda run: ~run.rlike(others) & _valid_card(run)
+                    & ~F.exists(valid, lambda card: F.contains(run, card)))
+    return F.when(text.rlike(r"\d[ -]\d"), F.concat(usual, F.array_distinct(lone))).otherwise(F.array().cast("array<string>"))
+
+
+def _any(cards: Column) -> Column:
+    """The pattern of all values in a text with these grouped cards."""
+    grouped = F.when(F.size(cards) > 0, F.concat(F.lit(r"(?=\d)(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)|"))).otherwise("")
+    first = "|".join([EMAIL, ADDRESS, ISO_DATE, DAY_FIRST_DATE, SOCIAL, UNBROKEN_CARD])
+    return F.concat(F.lit(first + "|"), grouped, F.lit(PHONE))
+
+
 def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
     body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
@@ -140,7 +179,7 @@ def pseudonym(value: Column, key: str) -> Column:
         ("date", whole("day_first_date"), F.regexp_replace(
             _date(F.translate(value, "./", "--"), "dd-MM-yyyy", key), F.lit("-"), F.substring(value, 3, 1))),
         ("social", whole("social"), _refilled(value, permute_text(_digits(value), key))),
-        ("card", whole("card") & (luhn_sum(_digits(value)) % 10 == 0), _card(value, key)),
+        ("card", whole("card") & _valid_card(value), _card(value, key)),
         ("phone", whole("phone"), _phone(value, key)),
     ]
     kept = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value"))
@@ -158,11 +197,11 @@ def pseudonymize(documents: DataFrame, key: str, text_col: str = "text") -> Data
     they are.  A null text stays null, with no kinds.  An existing column named kinds is replaced.
     """
     text = F.col(text_col)
-    marked = documents.drop("kinds").withColumn(
-        "_found", F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, key)))
-    between = F.split(text, ANY, -1)
+    marked = documents.drop("kinds").withColumn("_any", _any(grouped_cards(text))).withColumn(
+        "_found", F.transform(F.regexp_extract_all(text, F.col("_any"), F.lit(0)), lambda m: pseudonym(m, key)))
+    between = F.split(text, F.col("_any"), -1)
     woven = F.array_join(F.flatten(F.zip_with(between, F.col("_found.value"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return marked.withColumns({
         text_col: F.when(F.size("_found") > 0, woven).otherwise(text),
         "kinds": F.coalesce(F.filter(F.col("_found.kind"), lambda k: k.isNotNull()), F.array().cast("array<string>")),
-    }).drop("_found")
+    }).drop("_found", "_any")

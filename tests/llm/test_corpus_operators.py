@@ -100,6 +100,23 @@ def test_pseudonyms_keep_format_links_and_checks(spark):
     assert found[51].text is None and found[52].text == ""
 
 
+def test_numbers_next_to_cards_and_phones_do_not_hide_them(spark):
+    # All values are made up for the test.
+    card, spaced, amex, phone = "4650195898803591", "4650 1958 9880 3591", "3782-822463-10005", "403-555-9312"
+    texts = {f"{card} {card}": 2, f"order 17 {card}": 1, f"{card} 12/27 123": 1, f"{spaced} 123": 1, f"2024 {spaced} {spaced}": 2, f"5 {amex} 1234": 1,
+             f"{phone} 2024": 1, f"17 {phone} {phone}": 2, f"{phone}-12": 1, f"{card} {phone}": 2, f"{phone} {spaced}": 2, "46501 95898 803591": 1,
+             "4650 1958 9880 3592 18": 0, "17 10.0.0.1 4650195898803592": 1}
+    found = pseudonyms.pseudonymize(spark.createDataFrame([(t, t) for t in texts], "before string, text string"), "secret").collect()
+    for r in found:
+        assert len(r.kinds) == texts[r.before], r
+        assert not any(v in r.text for v in (card, spaced, amex, phone)), r
+        assert len(r.text) == len(r.before) or "address" in r.kinds
+    new = {r.before: r.text for r in found}
+    same = new[f"{card} {card}"].split()
+    assert same[0] == same[1] == new[f"order 17 {card}"][9:]
+    assert new[f"{phone} 2024"].endswith(" 2024") and new[f"2024 {spaced} {spaced}"].startswith("2024 ")
+
+
 def test_string_permutation_is_one_to_one(spark):
     numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("v"))
     assert numbers.select(pseudonyms.permute_text(F.col("v"), "k").alias("p")).distinct().count() == 10_000
