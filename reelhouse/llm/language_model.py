@@ -1,14 +1,14 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Every word follows a context: the word before it, if that is one of the most
-frequent words, the start of the text, or else one context for all other words.  In the
+Every word follows a context: the word before it, or the start of the text.  In the
 model each context is a restaurant where words are dishes and their occurrences are
 customers at tables; the tables are in turn customers of one parent restaurant
 that all contexts share, and the parent draws its dishes evenly from the vocabulary.
 Gibbs sampling seats the customers; probabilities are averaged over samples.
 
-A word's customers are seated given the restaurants' totals of the sweep
-before, so words are independent within a sweep and are spread over all tasks.
+Counts of word pairs, contexts and words are tables joined by hash, so the number of
+restaurants grows with the texts.  Customers are seated given the totals of the sweep
+before, so pairs are independent within a sweep and are spread over all tasks.
 Texts are kept as segments of word numbers, and only the distinct words of a
 segment ask the model for their probabilities.
 """
@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,9 @@ from pyspark.sql import functions as F
 from reelhouse.llm.tokens import NOT_SPACE, mix, text_groups, words
 from reelhouse.session import scratch_path, shared_dir
 
-# Frequent words that have a restaurant of their own.
-CONTEXT_WORDS = 31
 STRENGTH = 1.0
-SWEEPS, SAMPLES = 2, 4
+# Sweeps before the first sample, and samples.
+SWEEPS, SAMPLES = 5, 4
 # Words in one segment, unless a text is longer.
 SEGMENT_WORDS = 5_000_000
 END = np.uint64(0xE0D)
@@ -52,64 +53,29 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield first, len(texts), np.concatenate(hashes), np.cumsum(np.concatenate(lengths))
 
 
-def frequent_words(documents: DataFrame, count: int) -> np.ndarray:
-    """Hashes of the most frequent words, in order of hash.
-
-    A group of texts reports the words that make up a thousandth of it, so
-    what is gathered stays small and a word frequent overall isn't missed.
-    """
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, tokens, _ in _tokens(batch.column(0)):
-                found, n = np.unique(tokens[tokens != END], return_counts=True)
-                often = n * 1000 >= len(tokens)
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["w", "n"])
-
-    top = (documents.mapInArrow(count_words, "w bigint, n bigint").groupBy("w").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "w").limit(count).collect())
-    return np.sort(np.array([r.w for r in top], np.int64).view(np.uint64))
-
-
-def _contexts(tokens: np.ndarray, ends: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """The context of each token: 0 for most words, then the frequent ones, last the start of a text."""
-    found = np.zeros(len(tokens), np.uint8)
-    # In slices, which keep the memory for each step small.
-    for first in range(0, len(tokens), 250_000):
-        before = tokens[max(first - 1, 0):min(first + 250_000, len(tokens)) - 1]
-        known = np.searchsorted(contexts, before)
-        known = np.where(np.append(contexts, END)[known] == before, known + 1, 0)
-        found[first + (first == 0):first + 250_000] = known
-    found[np.append(0, ends[:-1])] = len(contexts) + 1
-    return found
-
-
-def _segments(contexts: np.ndarray):
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns id, text and learn become one row per segment."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            learn = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for first, end, tokens, ends in _tokens(batch.column(1)):
-                context = _contexts(tokens, ends, contexts)
-                key = mix(tokens ^ (context.astype(np.uint64) << np.uint64(56)))
-                order = np.argsort(key)
-                key = key[order]
-                new = np.append(True, key[1:] != key[:-1])
-                del key
-                place = np.empty(len(tokens), np.int32)
-                place[order] = np.cumsum(new, dtype=np.int32) - 1
-                one = order[new]
-                del order
-                learned = np.repeat(learn[first:end], np.diff(np.append(0, ends)))
-                counts = np.bincount(place[learned], minlength=len(one)).astype(np.int32)
-                blobs = [ends, place, tokens[one], context[one], counts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([uuid.uuid4().int >> 66]), pa.array([batch.column(0).slice(first, end - first).to_pylist()], pa.list_(pa.int64()))]
-                    + [pa.array([b.tobytes()], pa.binary()) for b in blobs],
-                    ["segment", "ids", "ends", "places", "w", "u", "n"])
-
-    return build
+    for batch in batches:
+        learn = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+        for first, end, tokens, ends in _tokens(batch.column(1)):
+            # The end of the text before stands for the start of a text.
+            context = np.append(END, tokens[:-1])
+            key = mix(tokens ^ mix(context ^ END))
+            order = np.argsort(key)
+            key = key[order]
+            new = np.append(True, key[1:] != key[:-1])
+            del key
+            place = np.empty(len(tokens), np.int32)
+            place[order] = np.cumsum(new, dtype=np.int32) - 1
+            one = order[new]
+            del order
+            learned = np.repeat(learn[first:end], np.diff(np.append(0, ends)))
+            counts = np.bincount(place[learned], minlength=len(one)).astype(np.int32)
+            blobs = [ends, place, tokens[one], context[one], counts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([uuid.uuid4().int >> 66]), pa.array([batch.column(0).slice(first, end - first).to_pylist()], pa.list_(pa.int64()))]
+                + [pa.array([b.tobytes()], pa.binary()) for b in blobs],
+                ["segment", "ids", "ends", "places", "w", "u", "n"])
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +87,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 part = slice(a, a + 100_000)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(w[part]), segment)), pa.array(np.arange(len(w), dtype=np.int32)[part]), pa.array(w[part]),
-                     pa.array(np.frombuffer(u, np.uint8)[part].astype(np.int16)), pa.array(np.frombuffer(n, np.int32)[part])],
+                     pa.array(np.frombuffer(u, np.int64)[part]), pa.array(np.frombuffer(n, np.int32)[part])],
                     ["segment", "place", "w", "u", "n"])
 
 
@@ -144,79 +110,67 @@ def seat(customers: np.ndarray, open_weight: np.ndarray, discount: float, rng: n
     return tables
 
 
-class Restaurants:
-    """Totals of all restaurants, small enough to send with every task."""
+def _seated(rows: DataFrame, discount: float) -> DataFrame:
+    """Replace column ``weight`` by ``tables``, sampled for the ``n`` customers of each row."""
 
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, parent_tables: float, vocabulary: int,
-                 discount: float, strength: float):
-        self.customers, self.tables, self.parent_tables = customers, tables, parent_tables
-        self.vocabulary, self.discount, self.strength = vocabulary, discount, strength
+    def seat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                n, weight = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("n", "weight"))
+                rng = np.random.default_rng(abs(int(batch.column("w")[0].as_py())))
+                kept = [c for c in batch.schema.names if c != "weight"]
+                yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(seat(n, weight, discount, rng))], [*kept, "tables"])
 
-    @property
-    def back_off(self) -> np.ndarray:
-        """Probability that each context asks the parent."""
-        return (self.strength + self.discount * self.tables) / (self.strength + self.customers)
+    kept = rows.drop("weight")
+    return rows.mapInArrow(seat_rows, ", ".join([*[f"{f.name} {f.dataType.simpleString()}" for f in kept.schema], "tables bigint"]))
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The parent's probability of words with so many customers and tables there."""
-        even = (self.strength + self.discount * self.parent_tables) / (self.vocabulary + 1)
-        return (customers - self.discount * tables + even) / (self.strength + self.tables.sum())
 
-    def sample(self, word: np.ndarray, u: np.ndarray, n: np.ndarray, sweeps: int, rng: np.random.Generator):
-        """Reseat words again and again; gives context tables, parent tables and the parent's probabilities."""
-        total = np.bincount(word, n)
-        parent = total / self.customers.sum()
-        for _ in range(sweeps):
-            tables = seat(n, (self.strength + self.discount * self.tables[u]) * parent[word], self.discount, rng)
-            guests = np.bincount(word, tables).astype(np.int64)
-            even = (self.strength + self.discount * self.parent_tables) / (self.vocabulary + 1)
-            parent_tables = seat(guests, np.full(len(guests), even), self.discount, rng)
-            parent = self.parent(guests, parent_tables)
-            yield tables, parent_tables, parent
+class Model(NamedTuple):
+    """What was learned, as tables: ``pairs`` (w, u, own), ``words`` (w, count, parent) and ``contexts`` (u, back_off).
 
+    The probability of w after u is own + back_off * parent.  A pair never learned has
+    an own part of 0, a context never learned a back_off of 1, a word never learned the parent's ``unknown``.
+    """
+
+    pairs: DataFrame
+    words: DataFrame
+    contexts: DataFrame
+    unknown: float
+    tokens: int
+    vocabulary: int
 
-def _by_word(batches: Iterator[pa.RecordBatch]):
-    """Word hashes, and word number, context and count of each entry."""
-    for batch in batches:
-        if len(batch):
-            entries = batch.column(1)
-            flat = entries.flatten()
-            sizes = entries.value_lengths().to_numpy(zero_copy_only=False)
-            w = batch.column(0).to_numpy(zero_copy_only=False)
-            yield (w, np.repeat(np.arange(len(w)), sizes), flat.field("u").to_numpy(zero_copy_only=False),
-                   flat.field("n").to_numpy(zero_copy_only=False), np.random.default_rng(abs(int(w[0]))), entries, sizes)
-
-
-def _tables(model: Restaurants, sweeps: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(model.tables) + 1)
-        for _, word, u, n, rng, _, _ in _by_word(batches):
-            for tables, parent_tables, _ in model.sample(word, u, n, sweeps, rng):
-                pass
-            total[:-1] += np.bincount(u, tables, len(model.tables))
-            total[-1] += parent_tables.sum()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["u", "tables"])
-
-    return count
-
-
-def _predictive(model: Restaurants, samples: int):
-    """Per word: its count, the parent's probability and what each of its contexts adds."""
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for w, word, u, n, rng, entries, sizes in _by_word(batches):
-            parent, own = np.zeros(len(w)), np.zeros(len(n))
-            for i, (tables, _, p) in enumerate(model.sample(word, u, n, samples + 1, rng)):
-                if i:
-                    parent += p / samples
-                    own += (n - model.discount * tables) / (model.strength + model.customers[u]) / samples
-            ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(w), pa.array(np.bincount(word, n).astype(np.int64)), pa.array(parent),
-                 pa.ListArray.from_arrays(ends, pa.array(u.astype(np.int16))), pa.ListArray.from_arrays(ends, pa.array(own))],
-                ["w", "n", "parent", "us", "own"])
 
-    return predict
+def learn_pairs(counts: DataFrame, strength: float = STRENGTH) -> Model:
+    """Learn from rows (w, u, n): word w followed context u n times."""
+    counts = counts.select("w", "u", F.col("n").cast("bigint").alias("n")).checkpoint()
+    total, once, twice = (int(v or 0) for v in counts.agg(F.sum("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    words = counts.groupBy("w").agg(F.sum("n").alias("count"), (F.sum("n") / F.lit(float(max(1, total)))).alias("parent")).checkpoint()
+    vocabulary = words.count()
+    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    pairs = counts.withColumns({"tables": F.lit(1).cast("bigint"), "sampled": F.lit(0).cast("bigint")})
+    parent_tables, samples, unknown = vocabulary, [], []
+    for sweep in range(SWEEPS + SAMPLES):
+        contexts = pairs.groupBy("u").agg((strength + discount * F.sum("tables")).alias("open"))
+        pairs = _seated(pairs.drop("tables").join(contexts, "u").join(words.select("w", "parent"), "w").select(
+            "w", "u", "n", "sampled", (F.col("open") * F.col("parent")).alias("weight")), discount)
+        if sweep >= SWEEPS:
+            pairs = pairs.withColumn("sampled", F.col("sampled") + F.col("tables"))
+        pairs = pairs.checkpoint()
+        # Tables are the parent's customers.
+        even = (strength + discount * parent_tables) / (vocabulary + 1)
+        guests = _seated(pairs.groupBy("w").agg(F.sum("n").alias("count"), F.sum("tables").alias("n")).withColumn("weight", F.lit(even)), discount).checkpoint()
+        customers, parent_tables = (int(v or 0) for v in guests.agg(F.sum("n"), F.sum("tables")).first())
+        even = (strength + discount * parent_tables) / (vocabulary + 1)
+        words = guests.select("w", "count", ((F.col("n") - discount * F.col("tables") + even) / (strength + customers)).alias("parent"))
+        if sweep >= SWEEPS:
+            samples.append(words)
+            unknown.append(even / (strength + customers))
+    contexts = pairs.groupBy("u").agg(F.sum("n").alias("customers"), (F.sum("sampled") / SAMPLES).alias("mean"))
+    own = (F.col("n") - discount * F.col("sampled") / SAMPLES) / (strength + F.col("customers"))
+    return Model(pairs.join(contexts, "u").select("w", "u", own.alias("own")),
+                 reduce(DataFrame.unionByName, samples).groupBy("w").agg(F.first("count").alias("count"), F.avg("parent").alias("parent")),
+                 contexts.select("u", ((strength + discount * F.col("mean")) / (strength + F.col("customers"))).alias("back_off")),
+                 sum(unknown) / SAMPLES, total, vocabulary)
 
 
 def _score_segment(words_total: int, vocabulary: int):
@@ -240,7 +194,7 @@ def _score_segment(words_total: int, vocabulary: int):
 
 
 def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                context_words: int = CONTEXT_WORDS, strength: float = STRENGTH) -> DataFrame:
+                strength: float = STRENGTH) -> DataFrame:
     """Score every whole text with a model learned from all texts where ``learn`` is true.
 
     Returns (id, n_tokens, n_known, train_tokens, base_score, score).  Tokens are the
@@ -252,42 +206,15 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     spark = documents.sparkSession
     shared_dir(spark)
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    contexts = frequent_words(texts.where("learn").select("text"), context_words)
     path = scratch_path(spark, "text-segments")
-    texts.mapInArrow(_segments(contexts), "segment bigint, ids array<bigint>, ends binary, places binary, w binary, u binary, n binary"
+    texts.mapInArrow(_segments, "segment bigint, ids array<bigint>, ends binary, places binary, w binary, u binary, n binary"
                      ).write.option("compression", "zstd").parquet(path)
     segments = spark.read.parquet(path)
-    asked = segments.select("segment", "w", "u", "n").mapInArrow(_distinct_words, "segment bigint, place int, w bigint, u smallint, n int")
-    # A segment has each word once per context, so no word is frequent here, and one shuffle serves both groupings.
-    counts = asked.where("n > 0").select("w", "u", "n").repartition("w").groupBy("w", "u").agg(F.sum("n").alias("n"))
-    by_word = counts.groupBy("w").agg(F.collect_list(F.struct("u", "n")).alias("entries")).checkpoint()
-
-    entries = by_word.select("w", F.explode("entries").alias("e"))
-    per_context = entries.groupBy("e.u").agg(F.sum("e.n").alias("n"), F.count("*").alias("words"),
-                                             F.sum((F.col("e.n") == 1).cast("int")).alias("once"), F.sum((F.col("e.n") == 2).cast("int")).alias("twice")).collect()
-    vocabulary = by_word.count()
-    customers, tables = np.zeros(context_words + 2), np.zeros(context_words + 2)
-    for r in per_context:
-        customers[r.u], tables[r.u] = r.n, r.words
-    once, twice = sum(r.once for r in per_context), sum(r.twice for r in per_context)
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    model = Restaurants(customers, tables, vocabulary, vocabulary, discount, strength)
-    for _ in range(SWEEPS):
-        found = by_word.mapInArrow(_tables(model, 2), "u bigint, tables double").groupBy("u").agg(F.sum("tables").alias("tables")).collect()
-        total = np.zeros(context_words + 3)
-        for r in found:
-            total[r.u] = r.tables
-        model = Restaurants(customers, total[:-1], total[-1], vocabulary, discount, strength)
-
-    learned = by_word.mapInArrow(_predictive(model, SAMPLES), "w bigint, count bigint, parent double, us array<smallint>, own array<double>")
-    back_off = F.element_at(F.array(*[F.lit(float(b)) for b in model.back_off]), F.col("u").cast("int") + 1)
-    unknown = float(model.parent(np.zeros(1), np.zeros(1))[0])
-    at = F.coalesce(F.array_position("us", F.col("u")), F.lit(0)).cast("int")
-    own = F.when(at > 0, F.get("own", at - 1)).otherwise(0.0)
-    answers = asked.drop("n").join(learned, "w", "left").select(
+    asked = segments.select("segment", "w", "u", "n").mapInArrow(_distinct_words, "segment bigint, place int, w bigint, u bigint, n int")
+    model = learn_pairs(asked.where("n > 0").groupBy("w", "u").agg(F.sum("n").alias("n")), strength)
+    answers = asked.drop("n").join(model.pairs, ["w", "u"], "left").join(model.words, "w", "left").join(model.contexts, "u", "left").select(
         "segment", "place", F.coalesce("count", F.lit(0)).alias("count"),
-        (own + back_off * F.coalesce("parent", F.lit(unknown))).cast("float").alias("p"))
-    train_tokens = int(customers.sum())
+        (F.coalesce("own", F.lit(0.0)) + F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(model.unknown))).cast("float").alias("p"))
     scored = segments.select("segment", "ids", "ends", "places").groupBy("segment").cogroup(answers.groupBy("segment")).applyInArrow(
-        _score_segment(train_tokens, vocabulary), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scored.withColumn("train_tokens", F.lit(train_tokens).cast("bigint"))
+        _score_segment(model.tokens, model.vocabulary), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))

@@ -155,7 +155,7 @@ def test_language_model_counts_and_adds_up(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices("the of A b c d e f".split(), weights=[9, 7, 5, 3, 2, 1, 1, 1], k=rng.randint(0, 40))) for _ in range(80)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(80, None), (81, "new words"), (None, "the end")]
-    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 70, context_words=3).collect()
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 70).collect()
     assert len(scored) == len(rows)
     counts = Counter(w for t in texts[:70] for w in [*t.lower().split(), "<end>"])
     total, kinds = sum(counts.values()), len(counts)
@@ -166,21 +166,23 @@ def test_language_model_counts_and_adds_up(spark):
         assert r.score < 0
 
 
-def test_restaurant_probabilities_sum_to_one():
-    rng = np.random.default_rng(0)
-    word, u = np.repeat(np.arange(50), 2), np.tile([0, 1], 50)
-    n = rng.integers(1, 60, 100)
-    customers = np.bincount(u, n).astype(float)
-    model = language_model.Restaurants(customers, np.array([50.0, 50.0]), 50.0, 50, 0.6, 1.0)
-    for tables, parent_tables, _ in model.sample(word, u, n, 3, rng):
-        model = language_model.Restaurants(customers, np.bincount(u, tables).astype(float), float(parent_tables.sum()), 50, 0.6, 1.0)
-        guests = np.bincount(word, tables)
-        parent = model.parent(guests, parent_tables)
-        unknown = model.parent(np.zeros(1), np.zeros(1))[0]
-        assert parent.sum() + unknown == pytest.approx(1)
-        for context in (0, 1):
-            own = (n - 0.6 * tables)[u == context] / (1 + customers[context])
-            assert own.sum() + model.back_off[context] == pytest.approx(1)
+def test_probabilities_sum_to_one_after_every_word(spark):
+    rng = random.Random(6)
+    counts = {(w, u): rng.choice([1, 1, 2, 5, 40]) for u in range(60) for w in rng.sample(range(50), 8)}
+    model = language_model.learn_pairs(spark.createDataFrame([(w, u, n) for (w, u), n in counts.items()], "w long, u long, n long"))
+    own, back_off = {(r.w, r.u): r.own for r in model.pairs.collect()}, {r.u: r.back_off for r in model.contexts.collect()}
+    parent = {r.w: r.parent for r in model.words.collect()}
+    assert own.keys() == counts.keys() and len(back_off) == 60
+    assert sum(parent.values()) + model.unknown == pytest.approx(1)
+    for u in back_off:
+        assert sum(own.get((w, u), 0) + back_off[u] * p for w, p in parent.items()) + back_off[u] * model.unknown == pytest.approx(1)
+
+
+def test_rare_words_predict_the_next_word(spark):
+    # 60 equally frequent first words, each with a second word of its own.
+    rows = [(i, f"first{i % 60} second{i % 60}") for i in range(600)] + [(1000, "first7 second7"), (1001, "first7 second8")]
+    scored = {r.id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 600).collect()}
+    assert min(scored[1000], scored[59]) > scored[1001] + 1
 
 
 def test_pipeline_stages_keep_columns_and_odd_rows(spark, scratch):
