@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import (
+    alignment,
+    byte_pairs,
     decontaminate,
     language_model,
     mixing,
@@ -16,6 +24,7 @@ from reelhouse.llm import (
     simhash,
     toxicity,
 )
+from reelhouse.session import scratch_path
 
 # Scores from here on count as label 1.
 DECISION = 0.3
@@ -98,3 +107,52 @@ def documents_without_repeated_runs(spark: SparkSession, tables_dir: str) -> Dat
     """All documents without the line runs that an earlier document holds."""
     cleaned = repeated_lines.remove_repeated_runs(table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair tokens and of the text they decode to."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    encoded = byte_pairs.encode(table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode("ids", spark, tokenizer), 256).alias("decoded_sha256"))
+
+
+def groups_sha256(aligned: pa.Array) -> pa.Array:
+    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty for texts without tokens."""
+    sizes = {side: aligned.field(f"{side}_sizes").flatten().to_numpy().astype(np.int64) for side in "ab"}
+    ids = {side: aligned.field(f"{side}_ids").flatten().to_numpy() for side in "ab"}
+    ends = {side: np.cumsum(sizes[side]) for side in "ab"}
+    # Tokens in writing order, each followed by its separator.
+    words = np.empty(2 * (len(ids["a"]) + len(ids["b"])), object)
+    for side, before, sign in (("a", ends["b"] - sizes["b"], "|"), ("b", ends["a"], ";")):
+        place = 2 * (np.arange(len(ids[side])) + np.repeat(before, sizes[side]))
+        names = np.array([str(i) for i in range(ids[side].max(initial=0) + 1)], object)
+        words[place], words[place + 1] = names[ids[side]], ","
+        words[place[ends[side] - 1] + 1] = sign
+    lengths = sum(np.asarray(pc.list_value_length(aligned.field(f"{side}_ids"))) for side in "ab")
+    until = 2 * np.cumsum(lengths)
+    return pa.array([hashlib.sha256("".join(words[end - 2 * n:end - 1]).encode()).hexdigest() if n else ""
+                     for n, end in zip(lengths, until)], pa.string())
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    found = alignment.align(table(spark, tables_dir, "documents").select("doc_id", "text"),
+                            tokenizer_file("byte_bpe_50k.json", tokenizer_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    size = {side: F.size(f"aligned.{side}").cast("bigint") for side in alignment.LISTS}
+    path = scratch_path(spark, "alignment")
+    found.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), size["a_ids"].alias("n_a"), size["b_ids"].alias("n_b"),
+        size["a_sizes"].alias("n_groups"), F.arrow_udf(groups_sha256, "string")("aligned").alias("groups_sha256"), alignment.links("aligned").alias("links"),
+    ).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    strength = alignment.link_strength("links", alignment.link_counts(rows))
+    return rows.withColumn("strength", strength).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links.a").cast("bigint").alias("n_links"), "strength.n_best", "strength.count_sum", "groups_sha256")
