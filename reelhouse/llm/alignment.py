@@ -33,8 +33,10 @@ from reelhouse.llm.tokens import text_groups
 
 # Different words are encoded together in stretches of about this many bytes.
 STRETCH_BYTES = 32_768
+# Stretches whose spans are held at a time; spans take many times the memory of the text.
+STRETCHES = 4
 # Texts whose words are collected at a time.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 3_000_000
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 ALIGNED = StructType([StructField(name, ArrayType(IntegerType())) for name in LISTS])
 
@@ -141,10 +143,16 @@ class _Words:
         # A word without tokens is one that a tokenizer alters.
         self.altered = self.counts[:, 0] == 0
 
+    @staticmethod
+    def _encoded(pair: Pair, data: np.ndarray, ends: np.ndarray, stretches: list[np.ndarray]) -> Iterator[tuple]:
+        for first in range(0, len(stretches), STRETCHES):
+            some = stretches[first:first + STRETCHES]
+            texts = [data[_ranges(ends[s], ends[s + 1] - ends[s])].tobytes() for s in some]
+            yield from zip(some, pair.encode(texts))
+
     def _add(self, pair: Pair, data: np.ndarray, ends: np.ndarray, stretches: list[np.ndarray]) -> None:
         retry = []
-        texts = [data[_ranges(ends[s], ends[s + 1] - ends[s])].tobytes() for s in stretches]
-        for words, found in zip(stretches, pair.encode(texts)):
+        for words, found in self._encoded(pair, data, ends, stretches):
             if found is None and len(words) > 1:
                 retry += [words[i:i + 1] for i in range(len(words))]
                 continue

@@ -124,7 +124,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
         F.sha2(byte_pairs.decode("ids", spark, tokenizer), 256).alias("decoded_sha256"))
 
 
-def groups_sha256(aligned: pa.Array) -> pa.Array:
+def group_digests(aligned: pa.Array) -> list[str]:
     """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty for texts without tokens."""
     sizes = {side: aligned.field(f"{side}_sizes").flatten().to_numpy().astype(np.int64) for side in "ab"}
     ids = {side: aligned.field(f"{side}_ids").flatten().to_numpy() for side in "ab"}
@@ -133,13 +133,18 @@ def groups_sha256(aligned: pa.Array) -> pa.Array:
     words = np.empty(2 * (len(ids["a"]) + len(ids["b"])), object)
     for side, before, sign in (("a", ends["b"] - sizes["b"], "|"), ("b", ends["a"], ";")):
         place = 2 * (np.arange(len(ids[side])) + np.repeat(before, sizes[side]))
-        names = np.array([str(i) for i in range(ids[side].max(initial=0) + 1)], object)
-        words[place], words[place + 1] = names[ids[side]], ","
+        different, name = np.unique(ids[side], return_inverse=True)
+        words[place], words[place + 1] = np.array([*map(str, different.tolist()), ""], object)[name], ","
         words[place[ends[side] - 1] + 1] = sign
     lengths = sum(np.asarray(pc.list_value_length(aligned.field(f"{side}_ids"))) for side in "ab")
     until = 2 * np.cumsum(lengths)
-    return pa.array([hashlib.sha256("".join(words[end - 2 * n:end - 1]).encode()).hexdigest() if n else ""
-                     for n, end in zip(lengths, until)], pa.string())
+    return [hashlib.sha256("".join(words[end - 2 * n:end - 1]).encode()).hexdigest() if n else "" for n, end in zip(lengths, until)]
+
+
+def groups_sha256(aligned: pa.Array) -> pa.Array:
+    """``group_digests`` of a whole batch, some rows at a time."""
+    parts = [aligned.slice(i, 200) for i in range(0, len(aligned), 200)]
+    return pa.array([digest for part in parts for digest in group_digests(part)], pa.string())
 
 
 def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
