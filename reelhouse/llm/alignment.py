@@ -8,13 +8,13 @@ The tokenizers report spans of characters, which give the cuts.  A token that en
 inside a character, or stands for one byte of it, is placed by counting back the
 bytes of the tokens up to the next such cut.
 
-Neither tokenizer joins text across a single space before a word.  So the words of
-a batch are found first, and each different one is encoded once.
+Neither tokenizer joins text across a single space before a word.  So each
+different word is encoded once, and a text's tokens are those of its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -25,16 +25,18 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from reelhouse.llm.byte_pairs import TokenBytes, byte_letters, shared_file
 from reelhouse.llm.tokens import text_groups
 
 # Different words are encoded together in stretches of about this many bytes.
-STRETCH_BYTES = 32_768
+STRETCH_BYTES = 8_192
 # Stretches whose spans are held at a time; spans take many times the memory of the text.
-STRETCHES = 4
+STRETCHES = 16
+# A worker remembers about this many words, some 100 bytes each, before it starts anew.
+KNOWN_WORDS = 600_000
 # Texts whose words are collected at a time.
 GROUP_BYTES = 3_000_000
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
@@ -104,11 +106,6 @@ class Pair:
         return Tokens(a_ids, a_ends), Tokens(b_ids, b_ends)
 
 
-@lru_cache(maxsize=2)
-def _pair(byte_level: bytes, pieces: bytes) -> Pair:
-    return Pair(byte_level, pieces)
-
-
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one after the other."""
     ends = np.cumsum(sizes)
@@ -116,12 +113,38 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class _Words:
-    """Tokens and groups of different words, kept in flat arrays."""
-
-    def __init__(self, pair: Pair, words: pa.Array):
-        self._found: dict[str, list[np.ndarray]] = {k: [] for k in LISTS}
-        self._numbers: list[np.ndarray] = []
-        self._counts: list[np.ndarray] = []
+    """Tokens and groups of the words met so far, kept in flat arrays."""
+
+    def __init__(self, pair: Pair):
+        self._pair = pair
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        # Per word: where its tokens of each kind and its groups begin, and how many there are.
+        self.starts, self.counts = np.zeros((0, 3), np.int64), np.zeros((0, 3), np.int64)
+        self.flat = {name: np.zeros(0, np.int32) for name in LISTS}
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each of these different words in the arrays; new words are encoded first."""
+        if len(self._known) > KNOWN_WORDS:
+            self._forget()
+        found = pc.index_in(words, self._known)
+        new = words.filter(found.is_null())
+        found = found.fill_null(-1).to_numpy().copy()
+        if len(new):
+            found[found < 0] = len(self._known) + np.arange(len(new))
+            numbers, counts, flat = self._encoded(new)
+            before = [len(self.flat[name]) for name in ("a_ids", "b_ids", "a_sizes")]
+            starts = np.zeros_like(counts)
+            starts[numbers] = np.cumsum(counts[numbers], axis=0) - counts[numbers] + before
+            self.starts, self.counts = np.concatenate([self.starts, starts]), np.concatenate([self.counts, counts])
+            self.flat = {name: np.concatenate([self.flat[name], *flat[name]]) for name in LISTS}
+            self._known = pa.concat_arrays([self._known, new])
+        return found
+
+    def _encoded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, dict[str, list[np.ndarray]]]:
+        """Words in the order of their encoding, each word's counts, and the flat arrays' new parts."""
         _, offsets, data = words.buffers()
         ends = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
         data = np.frombuffer(data, np.uint8)
@@ -130,49 +153,41 @@ class _Words:
         longer = np.flatnonzero(np.diff(ends) > 1)
         joinable[longer] = _BEGINS_WORD[data[ends[longer] + 1]] & (data[ends[longer + 1] - 1] != _SPACE)
         together, alone = np.flatnonzero(joinable), np.flatnonzero(~joinable)
-        size = np.diff(ends)[together]
-        stretch = np.cumsum(size) // STRETCH_BYTES
-        stretches = [s for s in np.split(together, np.flatnonzero(np.diff(stretch)) + 1) if len(s)]
-        self._add(pair, data, ends, stretches + [alone[i:i + 1] for i in range(len(alone))])
-        numbers = np.concatenate(self._numbers)
-        counts = np.concatenate(self._counts)
-        starts = np.cumsum(counts, axis=0) - counts
-        self.starts, self.counts = np.zeros_like(counts), np.zeros_like(counts)
-        self.starts[numbers], self.counts[numbers] = starts, counts
-        self.flat = {k: np.concatenate(v) for k, v in self._found.items()}
-        # A word without tokens is one that a tokenizer alters.
-        self.altered = self.counts[:, 0] == 0
-
-    @staticmethod
-    def _encoded(pair: Pair, data: np.ndarray, ends: np.ndarray, stretches: list[np.ndarray]) -> Iterator[tuple]:
-        for first in range(0, len(stretches), STRETCHES):
-            some = stretches[first:first + STRETCHES]
-            texts = [data[_ranges(ends[s], ends[s + 1] - ends[s])].tobytes() for s in some]
-            yield from zip(some, pair.encode(texts))
-
-    def _add(self, pair: Pair, data: np.ndarray, ends: np.ndarray, stretches: list[np.ndarray]) -> None:
-        retry = []
-        for words, found in self._encoded(pair, data, ends, stretches):
-            if found is None and len(words) > 1:
-                retry += [words[i:i + 1] for i in range(len(words))]
-                continue
-            self._numbers.append(words)
-            if found is None:
-                self._counts.append(np.zeros((1, 3), np.int64))
-                continue
-            a, b = found
-            met = np.intersect1d(a.ends, b.ends, assume_unique=True)
-            a_until, b_until = np.searchsorted(a.ends, met, "right"), np.searchsorted(b.ends, met, "right")
-            word_ends = np.cumsum(ends[words + 1] - ends[words])
-            until = np.stack([np.searchsorted(x, word_ends, "right") for x in (a.ends, b.ends, met)], axis=1)
-            self._counts.append(np.diff(until, axis=0, prepend=0))
-            for name, values in (("a_ids", a.ids), ("b_ids", b.ids), ("a_sizes", np.diff(a_until, prepend=0)), ("b_sizes", np.diff(b_until, prepend=0))):
-                self._found[name].append(values.astype(np.int32))
-        if retry:
-            self._add(pair, data, ends, retry)
-
-
-def _aligned_texts(pair: Pair, data: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+        stretch = np.cumsum(np.diff(ends)[together]) // STRETCH_BYTES
+        open_parts = [s for s in np.split(together, np.flatnonzero(np.diff(stretch)) + 1) if len(s)] + [alone[i:i + 1] for i in range(len(alone))]
+        open_parts.reverse()
+        order: list[np.ndarray] = []
+        counts = np.zeros((len(words), 3), np.int64)
+        flat: dict[str, list[np.ndarray]] = {name: [] for name in LISTS}
+        while open_parts:
+            some = [open_parts.pop() for _ in range(min(STRETCHES, len(open_parts)))]
+            texts = [data[_ranges(ends[part], ends[part + 1] - ends[part])].tobytes() for part in some]
+            for part, found in zip(some, self._pair.encode(texts)):
+                if found is None and len(part) > 1:
+                    # One of the words is altered: each is tried alone.
+                    open_parts += [part[i:i + 1] for i in range(len(part))]
+                    continue
+                order.append(part)
+                if found is None:
+                    continue
+                a, b = found
+                met = np.intersect1d(a.ends, b.ends, assume_unique=True)
+                word_ends = np.cumsum(ends[part + 1] - ends[part])
+                until = np.stack([np.searchsorted(x, word_ends, "right") for x in (a.ends, b.ends, met)], axis=1)
+                counts[part] = np.diff(until, axis=0, prepend=0)
+                sizes = [np.diff(np.searchsorted(x, met, "right"), prepend=0).astype(np.int32) for x in (a.ends, b.ends)]
+                for name, values in zip(LISTS, (a.ids, b.ids, *sizes)):
+                    flat[name].append(values)
+        return np.concatenate(order), counts, flat
+
+
+@lru_cache(maxsize=1)
+def _words(byte_level: bytes, pieces: bytes) -> _Words:
+    """The word store of a worker, which all its batches share."""
+    return _Words(Pair(byte_level, pieces))
+
+
+def _aligned_texts(words: _Words, data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The four lists of each text; ``data`` holds the texts, each after a space."""
     starts = np.append(0, ends[:-1])
     cut = (data == _SPACE) & _BEGINS_WORD[np.append(data[1:], _SPACE)]
@@ -180,49 +195,55 @@ def _aligned_texts(pair: Pair, data: np.ndarray, ends: np.ndarray) -> list[pa.Ar
     cut[starts] = True
     at = np.append(np.flatnonzero(cut), len(data))
     found = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-    words, number = _Words(pair, found.dictionary), found.indices.to_numpy()
+    number = words.numbers(found.dictionary)[found.indices.to_numpy()]
     text = np.searchsorted(ends, at[:-1], "right")
-    # Empty texts, and those that a tokenizer alters anywhere, have no tokens.
+    # Empty texts, and those with a word that a tokenizer alters, have no tokens.
     empty = ends - starts == 1
-    empty[text[words.altered[number]]] = True
+    empty[text[words.counts[number, 0] == 0]] = True
     kept = ~empty[text]
     number, text = number[kept], text[kept]
     lists = []
-    for name, kind in (("a_ids", 0), ("b_ids", 1), ("a_sizes", 2), ("b_sizes", 2)):
+    for name, kind in zip(LISTS, (0, 1, 2, 2)):
         sizes = words.counts[number, kind]
         values = words.flat[name][_ranges(words.starts[number, kind], sizes)]
         until = np.append(0, np.cumsum(np.bincount(text, sizes, len(ends)))).astype(np.int32)
         lists.append(pa.ListArray.from_arrays(until, values))
-    return lists
+    return pa.StructArray.from_arrays(lists, LISTS)
 
 
-def align(documents: DataFrame, byte_level: str, pieces: str, text_col: str = "text") -> DataFrame:
+def align(documents: DataFrame, byte_level: str, pieces: str, text_col: str = "text",
+          summary: tuple[Callable[[pa.Array], pa.Array], DataType] | None = None) -> DataFrame:
     """Add ``aligned``: both tokenizers' tokens of each whole text, and how many of each make up every group.
 
     ``byte_level`` is the path of a byte-level BPE tokenizer file, ``pieces`` that
     of a sentencepiece model, both on the driver.  All four lists are empty for
     texts that are null, empty or altered by a tokenizer.  Repeated rows stay and
     other columns pass unchanged, but a column named ``aligned`` is replaced.
+
+    A ``summary``, a function of the lists and its result's type, is returned in
+    place of them.  It runs where they arise, so that they need not be sent on.
     """
+    summarize, kind = summary or ((lambda aligned: aligned), ALIGNED)
     spark = documents.sparkSession
     a_file, b_file = shared_file(spark, byte_level), shared_file(spark, pieces)
     kept = documents.drop("aligned")
     place = kept.columns.index(text_col)
-    schema = StructType([*kept.schema.fields, StructField("aligned", ALIGNED)])
+    schema = StructType([*kept.schema.fields, StructField("aligned", kind)])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(a_file.value, b_file.value)
+        words = _words(a_file.value, b_file.value)
         for batch in batches:
             texts = batch.column(place).cast(pa.large_string()).fill_null("")
             spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
             for first, end, data, ends in text_groups(spaced, GROUP_BYTES):
-                lists = pa.StructArray.from_arrays(_aligned_texts(pair, data, ends), LISTS)
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, lists], [*batch.schema.names, "aligned"])
+                found = summarize(_aligned_texts(words, data, ends))
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, found], [*batch.schema.names, "aligned"])
 
     return kept.mapInArrow(aligned, schema)
 
 
-def _links(aligned: pa.Array) -> pa.Array:
+def linked_tokens(aligned: pa.Array) -> pa.Array:
+    """The last tokens, a and b, of each group of every text."""
     sides = []
     for side in "ab":
         ids, sizes = aligned.field(f"{side}_ids"), aligned.field(f"{side}_sizes")
@@ -233,7 +254,7 @@ def _links(aligned: pa.Array) -> pa.Array:
 
 def links(aligned: str | Column) -> Column:
     """The linked tokens of each text, a and b: the last one of either tokenizer in every group."""
-    return F.arrow_udf(_links, "struct<a array<int>, b array<int>>")(aligned)
+    return F.arrow_udf(linked_tokens, "struct<a array<int>, b array<int>>")(aligned)
 
 
 def _codes(linked: pa.Array) -> np.ndarray:

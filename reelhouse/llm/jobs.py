@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from reelhouse.llm import (
     alignment,
@@ -141,22 +142,26 @@ def group_digests(aligned: pa.Array) -> list[str]:
     return [hashlib.sha256("".join(words[end - 2 * n:end - 1]).encode()).hexdigest() if n else "" for n, end in zip(lengths, until)]
 
 
-def groups_sha256(aligned: pa.Array) -> pa.Array:
-    """``group_digests`` of a whole batch, some rows at a time."""
+def alignment_summary(aligned: pa.Array) -> pa.Array:
+    """Counts, digest and links of each text, some texts at a time."""
     parts = [aligned.slice(i, 200) for i in range(0, len(aligned), 200)]
-    return pa.array([digest for part in parts for digest in group_digests(part)], pa.string())
+    digests = [digest for part in parts for digest in group_digests(part)]
+    counts = [pc.list_value_length(aligned.field(name)).cast(pa.int64()) for name in ("a_ids", "b_ids", "a_sizes")]
+    return pa.StructArray.from_arrays([*counts, pa.array(digests, pa.string()), alignment.linked_tokens(aligned)], ALIGNMENT_SUMMARY.fieldNames())
+
+
+ALIGNMENT_SUMMARY = (
+    StructType().add("n_a", "long").add("n_b", "long").add("n_groups", "long").add("groups_sha256", "string")
+    .add("links", StructType().add("a", ArrayType(IntegerType())).add("b", ArrayType(IntegerType()))))
 
 
 def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual its links are."""
-    found = alignment.align(table(spark, tables_dir, "documents").select("doc_id", "text"),
-                            tokenizer_file("byte_bpe_50k.json", tokenizer_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    size = {side: F.size(f"aligned.{side}").cast("bigint") for side in alignment.LISTS}
+    found = alignment.align(
+        table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+        tokenizer_file("piece_bpe_32k.model", tokenizer_dir), summary=(alignment_summary, ALIGNMENT_SUMMARY))
     path = scratch_path(spark, "alignment")
-    found.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), size["a_ids"].alias("n_a"), size["b_ids"].alias("n_b"),
-        size["a_sizes"].alias("n_groups"), F.arrow_udf(groups_sha256, "string")("aligned").alias("groups_sha256"), alignment.links("aligned").alias("links"),
-    ).write.option("compression", "zstd").parquet(path)
+    found.select(F.col("doc_id").cast("bigint").alias("doc_id"), "aligned.*").write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     strength = alignment.link_strength("links", alignment.link_counts(rows))
     return rows.withColumn("strength", strength).select(
