@@ -36,7 +36,7 @@ STRETCH_BYTES = 8_192
 # Stretches whose spans are held at a time; spans take many times the memory of the text.
 STRETCHES = 16
 # A worker remembers about this many words, some 100 bytes each, before it starts anew.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 # Texts whose words are collected at a time.
 GROUP_BYTES = 3_000_000
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
@@ -262,6 +262,11 @@ def _codes(linked: pa.Array) -> np.ndarray:
     return b.astype(np.int64) << 32 | a
 
 
+def _parts(texts: pa.Array, rows: int = 500) -> list[pa.Array]:
+    """A batch in parts of few texts, so that arrays over all their tokens stay small."""
+    return [texts.slice(i, rows) for i in range(0, max(len(texts), 1), rows)]
+
+
 def link_counts(documents: DataFrame, links_col: str = "links") -> DataFrame:
     """How often each pair of token ids is linked in all texts: a, b, n.
 
@@ -272,8 +277,9 @@ def link_counts(documents: DataFrame, links_col: str = "links") -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(_codes(batch.column(0)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+            for part in _parts(batch.column(0)):
+                pairs, n = np.unique(_codes(part), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     found = documents.select(links_col).mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     return found.select(F.col("pair").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("a"), F.shiftright("pair", 32).cast("int").alias("b"), "n")
@@ -290,12 +296,15 @@ def link_strength(linked: str | Column, counts: DataFrame) -> Column:
     table = counts.sparkSession.sparkContext.broadcast(
         (code[order], pairs["n"].to_numpy(np.int64)[order], pairs["best"].to_numpy(np.int64)[order]))
 
-    @F.arrow_udf("struct<n_best bigint, count_sum bigint>")
-    def strength(linked: pa.Array) -> pa.Array:
+    def part_strength(linked: pa.Array) -> pa.Array:
         known, n, best = table.value
         at = np.searchsorted(known, _codes(linked))
         until = np.append(0, np.cumsum(pc.list_value_length(linked.field("a"))))
         sums = [np.diff(np.append(0, np.cumsum(values[at]))[until]) for values in (best, n)]
         return pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_best", "count_sum"])
 
+    @F.arrow_udf("struct<n_best bigint, count_sum bigint>")
+    def strength(linked: pa.Array) -> pa.Array:
+        return pa.concat_arrays([part_strength(part) for part in _parts(linked)])
+
     return strength(linked)
