@@ -38,7 +38,7 @@ STRETCHES = 16
 # A worker remembers about this many words, some 100 bytes each, before it starts anew.
 KNOWN_WORDS = 400_000
 # Texts whose words are collected at a time.
-GROUP_BYTES = 3_000_000
+GROUP_BYTES = 2_000_000
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 ALIGNED = StructType([StructField(name, ArrayType(IntegerType())) for name in LISTS])
 
@@ -117,9 +117,10 @@ class _Words:
 
     def __init__(self, pair: Pair):
         self._pair = pair
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Start anew, without any word."""
         self._known = pa.array([], pa.large_string())
         # Per word: where its tokens of each kind and its groups begin, and how many there are.
         self.starts, self.counts = np.zeros((0, 3), np.int64), np.zeros((0, 3), np.int64)
@@ -128,7 +129,7 @@ class _Words:
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each of these different words in the arrays; new words are encoded first."""
         if len(self._known) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
         found = pc.index_in(words, self._known)
         new = words.filter(found.is_null())
         found = found.fill_null(-1).to_numpy().copy()
@@ -238,6 +239,9 @@ def align(documents: DataFrame, byte_level: str, pieces: str, text_col: str = "t
             for first, end, data, ends in text_groups(spaced, GROUP_BYTES):
                 found = summarize(_aligned_texts(words, data, ends))
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, found], [*batch.schema.names, "aligned"])
+        # An idle worker stays alive, and should not keep memory from the next stage.
+        words.forget()
+        pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(aligned, schema)
 
