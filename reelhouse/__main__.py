@@ -21,7 +21,8 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from reelhouse.operators.integrity import integrity_report
-from reelhouse.plans.load import full_load, incremental_load, load_csv_folder, reset_warehouse
+from reelhouse.plans.arrivals import load_deliveries
+from reelhouse.plans.load import full_load, load_csv_folder, reset_warehouse
 from reelhouse.plans.reports import write_standard_reports
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schemas import TABLE_ORDER
@@ -58,10 +59,11 @@ def main(argv: list[str] | None = None) -> None:
         if args.csv:
             print(load_csv_folder(spark, args.csv, wh, args.batch_no, args.name))
         elif args.incremental:
-            # Deliveries of another folder are other loads; a folder may gain deliveries.
+            # Deliveries of another folder are other loads; a folder may gain deliveries, and these may gain rows.
             folder = hashlib.sha256(args.tables.rstrip("/").encode()).hexdigest()[:12]
-            for outcome in incremental_load(wh, read_sources(spark, args.tables), prefix=args.name or f"delivery-{folder}"):
-                print(outcome)
+            stored = load_deliveries(wh, read_sources(spark, args.tables), prefix=args.name or f"delivery-{folder}", again=True)
+            for delivery, rows in stored.items():
+                print(f"delivery {delivery}: {rows['rating']} ratings and {rows['tag']} tags stored")
         else:
             print(full_load(wh, read_sources(spark, args.tables), args.name or f"full-{tables_version(spark, args.tables)}"))
         wh.row_counts().show(truncate=False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.common import loaded_warehouse
+from reelhouse.plans import audience
 from reelhouse.plans import reports as r
 
 
@@ -130,3 +131,8 @@ def approx_raters_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_taggers_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.approx_taggers_per_tag(loaded_warehouse(spark, tables_dir))
+
+
+def shared_audience_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of often-rated movies whose raters are largely the same people."""
+    return audience.shared_audiences(audience.audiences(loaded_warehouse(spark, tables_dir)))

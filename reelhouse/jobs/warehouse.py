@@ -11,11 +11,13 @@ from reelhouse.jobs.common import cleaned, fresh_warehouse, loaded_warehouse, so
 from reelhouse.operators.integrity import integrity_report
 from reelhouse.operators.joins import star_join
 from reelhouse.operators.keys import assign_keys
-from reelhouse.plans import audits, reports
-from reelhouse.plans.load import full_load, incremental_load, reset_warehouse, run_load
+from reelhouse.plans import arrivals, audits, reports
+from reelhouse.plans.load import full_load, incremental_load, load_csv_folder, reset_warehouse, run_load
 from reelhouse.plans import model
 from reelhouse.plans.warehouse import STEP_DIMENSIONS, Warehouse, append_facts, insert_if_absent
 from reelhouse.session import scratch_path, shared_dir
+from reelhouse.sources.csv import write_csv_sources
+from reelhouse.sources.tables import Sources
 from reelhouse.sources.versions import tables_version
 
 
@@ -38,6 +40,56 @@ def warehouse_incremental_load(spark: SparkSession, tables_dir: str) -> DataFram
     return wh.row_counts()
 
 
+def warehouse_retry_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load delivery by delivery, keeping events that miss a lookup; which load stored how many.
+
+    Like the incremental load, a restarted job finds its warehouse and goes on.
+    """
+    wh = Warehouse.open_or_create(spark, f"{shared_dir(spark)}/reelhouse/retry-{tables_version(spark, tables_dir)}")
+    src = sources(spark, tables_dir)
+    arrivals.load_deliveries(wh, src, retry_all=True)
+    return arrivals.storing_loads(wh, src)
+
+
+def warehouse_load_csv_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand over every delivery as a folder of CSV files, load these one by one, and show all stored facts."""
+    wh = fresh_warehouse(spark, "csv-folders")
+    src = sources(spark, tables_dir)
+    for b in src.delivery_numbers():
+        folder = scratch_path(spark, f"csv-delivery-{b}")
+        write_csv_sources(src.delivery(b), folder)
+        load_csv_folder(spark, folder, wh, b, f"delivery-{b}", line_end="\n")
+    facts = []
+    for name in ("rating", "tag"):
+        fact = _with_dimension(wh, wh.table(f"fact_{name}"), "dim_user", "user_key", "user_id")
+        fact = _with_dimension(wh, fact, "dim_movie", "movie_key", "movie_id", "title", "genre")
+        facts.append(_with_dimension(wh, fact, "dim_date", "date_key", "date").withColumn("fact", F.lit(name)))
+    facts[1] = _with_dimension(wh, facts[1], "dim_tag", "tag_key", "tag")
+    return facts[0].unionByName(facts[1], allowMissingColumns=True).select(
+        "fact", "user_id", "movie_id", "title", "genre", "date", "rating", "tag")
+
+
+def warehouse_reload_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each delivery when its first chunk has landed and again when it is complete; facts stored by then."""
+    wh = fresh_warehouse(spark, "reload-delivery")
+    src = sources(spark, tables_dir)
+    found = []
+    for b in src.delivery_numbers():
+        whole = src.delivery(b)
+        first = arrivals.load_arrivals(wh, first_chunk(whole), f"delivery-{b}")
+        more = arrivals.load_arrivals(wh, whole, f"delivery-{b}")
+        found += [(fact, b, first[fact], first[fact] + more[fact]) for fact in first]
+    return spark.createDataFrame(found, "fact string, batch_no int, n_first bigint, n_rows bigint")
+
+
+def first_chunk(delivery: Sources) -> Sources:
+    """The catalogue lines of one delivery, and the ratings and tags that landed first."""
+    def first(events: DataFrame) -> DataFrame:
+        return events.where(F.col("landed_at") == F.lit(events.agg(F.min("landed_at")).first()[0]))
+
+    return Sources(delivery.movies, first(delivery.ratings), first(delivery.tags))
+
+
 def ratings_per_year_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly rating counts of the growing warehouse after each delivery."""
     wh = fresh_warehouse(spark, "by-delivery")

@@ -46,7 +46,7 @@ RESET_TABLES = ("fact_rating", "fact_tag", "dim_movie", "dim_user", "dim_date")
 T = TypeVar("T")
 
 
-def _concurrently(tasks: list[Callable[[], T]]) -> list[T]:
+def concurrently(tasks: list[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions as concurrent jobs from driver threads."""
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         return [f.result() for f in [pool.submit(task) for task in tasks]]
@@ -65,7 +65,7 @@ def load_dimensions(wh: Warehouse, sources: Sources, load_name: str) -> int:
     require_movie_ids(sources.movies)
     c = clean(sources)
     wh.log()
-    segments = _concurrently([
+    segments = concurrently([
         lambda: insert_if_absent(wh, "dim_movie", build_dim_movie(c.movies), MOVIE_MEMBER_ORDER, load_name),
         lambda: insert_if_absent(wh, "dim_user", build_dim_user(c.ratings), None, load_name),
         lambda: insert_if_absent(wh, "dim_tag", build_dim_tag(c.tags), None, load_name),
@@ -89,7 +89,7 @@ def load_facts(wh: Warehouse, sources: Sources, load_name: str) -> int:
     Neither is visible until the commit, so a stop part-way leaves only
     unreferenced files.
     """
-    segments: list[Segment] = _concurrently([
+    segments: list[Segment] = concurrently([
         (lambda name=name, rows=rows: append_facts(wh, name, rows, load_name))
         for name, rows in fact_rows(wh, sources).items()
     ])
@@ -135,7 +135,7 @@ def reset_warehouse(wh: Warehouse) -> int:
 
 
 def load_csv_folder(spark, folder: str, wh: Warehouse, batch_no: int = 1,
-                    load_name: str | None = None) -> LoadOutcome:
+                    load_name: str | None = None, line_end: str | None = None) -> LoadOutcome:
     """Extract, clean and load one folder of movies.csv, ratings.csv and tags.csv.
 
     The whole pipeline in one call: the three CSV scans, cleaning, the
@@ -145,5 +145,5 @@ def load_csv_folder(spark, folder: str, wh: Warehouse, batch_no: int = 1,
     """
     from reelhouse.sources.csv import read_csv_sources
 
-    sources = read_csv_sources(spark, folder, batch_no)
+    sources = read_csv_sources(spark, folder, batch_no, line_end=line_end)
     return run_load(wh, sources, load_name or f"csv-{batch_no}-{input_version(spark, folder)}")

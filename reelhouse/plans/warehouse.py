@@ -149,19 +149,20 @@ class Warehouse:
         self._last_commit = commit_no
         return commit_no
 
-    def _since_last_reset(self) -> list[tuple]:
+    def entries(self) -> list[tuple]:
+        """Commit records since the last reset."""
         log = self.log()
         last = max((i for i, r in enumerate(log) if r[1] == STEP_RESET), default=-1)
         return log[last + 1:]
 
     def completed_steps(self, load_name: str) -> set[str]:
         """Steps of ``load_name`` committed since the last reset."""
-        return {r[1] for r in self._since_last_reset() if r[0] == load_name}
+        return {r[1] for r in self.entries() if r[0] == load_name}
 
     def load_names(self) -> list[str]:
         """Loads with a committed step since the last reset, in commit order."""
         seen: dict[str, None] = {}
-        for r in self._since_last_reset():
+        for r in self.entries():
             if r[1] in (STEP_DIMENSIONS, STEP_FACTS):
                 seen.setdefault(r[0], None)
         return list(seen)

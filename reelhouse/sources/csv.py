@@ -28,9 +28,18 @@ from reelhouse.operators.keys import assign_keys
 from reelhouse.sources.tables import Sources, conform
 
 
-def _read(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+# Columns of each file, by the names in its header.
+FILES = {
+    "movies": {"movieId": "movie_id", "title": "title", "genres": "genres"},
+    "ratings": {"userId": "user_id", "movieId": "movie_id", "rating": "rating", "timestamp": "ts"},
+    "tags": {"userId": "user_id", "movieId": "movie_id", "tag": "tag", "timestamp": "ts"},
+}
+
+
+def _read(spark: SparkSession, path: str, multiline: bool, line_end: str | None = None) -> DataFrame:
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
     return (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
@@ -51,10 +60,10 @@ def _id(name: str, tokens: Sequence[str]) -> Column:
 
 def scan_movies_csv(
     spark: SparkSession, path: str, batch_no: int = 1, multiline: bool = True,
-    tokens: Sequence[str] = MISSING_VALUE_TOKENS,
+    tokens: Sequence[str] = MISSING_VALUE_TOKENS, line_end: str | None = None,
 ) -> DataFrame:
     """Catalogue lines of a movies CSV, numbered in file order."""
-    raw = _read(spark, path, multiline).select(
+    raw = _read(spark, path, multiline, line_end).select(
         _id("movieId", tokens).alias("movie_id"),
         _text("title", tokens).alias("title"),
         _text("genres", tokens).alias("genres"),
@@ -65,8 +74,8 @@ def scan_movies_csv(
     return conform(numbered.withColumn("batch_no", F.lit(batch_no)), schemas.MOVIES)
 
 
-def _events(spark: SparkSession, path: str, multiline: bool, batch_no: int) -> DataFrame:
-    return _read(spark, path, multiline).withColumns({
+def _events(spark: SparkSession, path: str, multiline: bool, batch_no: int, line_end: str | None = None) -> DataFrame:
+    return _read(spark, path, multiline, line_end).withColumns({
         "batch_no": F.lit(batch_no),
         "landed_at": F.col("_metadata.file_modification_time"),
     })
@@ -90,10 +99,10 @@ def scan_ratings_csv(
 
 def scan_tags_csv(
     spark: SparkSession, path: str, batch_no: int = 1, multiline: bool = True,
-    tokens: Sequence[str] = MISSING_VALUE_TOKENS,
+    tokens: Sequence[str] = MISSING_VALUE_TOKENS, line_end: str | None = None,
 ) -> DataFrame:
     """Tag events of a tags CSV; tag text is kept exactly as typed."""
-    raw = _events(spark, path, multiline, batch_no)
+    raw = _events(spark, path, multiline, batch_no, line_end)
     return conform(raw.select(
         _id("userId", tokens).alias("user_id"),
         _id("movieId", tokens).alias("movie_id"),
@@ -104,12 +113,33 @@ def scan_tags_csv(
 
 
 def read_csv_sources(
-    spark: SparkSession, folder: str, batch_no: int = 1, multiline_tags: bool = True
+    spark: SparkSession, folder: str, batch_no: int = 1, multiline_tags: bool = True, line_end: str | None = None
 ) -> Sources:
-    """The three CSV files of one delivery folder."""
+    """The three CSV files of one delivery folder.
+
+    Without ``line_end`` the first line break found tells how lines end.  Where
+    texts may hold other kinds of line breaks, it must be given.
+    """
     root = folder.rstrip("/")
     return Sources(
-        movies=scan_movies_csv(spark, f"{root}/movies.csv", batch_no),
+        movies=scan_movies_csv(spark, f"{root}/movies.csv", batch_no, line_end=line_end),
         ratings=scan_ratings_csv(spark, f"{root}/ratings.csv", batch_no),
-        tags=scan_tags_csv(spark, f"{root}/tags.csv", batch_no, multiline_tags),
+        tags=scan_tags_csv(spark, f"{root}/tags.csv", batch_no, multiline_tags, line_end=line_end),
     )
+
+
+def write_csv_sources(sources: Sources, folder: str) -> None:
+    """Write a delivery as movies.csv, ratings.csv and tags.csv, without altering any text.
+
+    Each is a folder of files with a header, which the readers here take like one
+    file; an empty table gives a header alone.  Catalogue lines keep their order.
+    Lines end in a line feed, so read them back with ``line_end="\\n"``.  Null text
+    becomes an empty field, which counts as missing too.
+    """
+    root = folder.rstrip("/")
+    movies = sources.movies.repartitionByRange("src_line").sortWithinPartitions("src_line")
+    for name, rows in (("movies", movies), ("ratings", sources.ratings), ("tags", sources.tags)):
+        columns = [F.col(column).cast("string").alias(header) for header, column in FILES[name].items()]
+        (rows.select(columns).write.option("header", True).option("quoteAll", True).option("escape", '"').option("lineSep", "\n")
+         .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{root}/{name}.csv"))

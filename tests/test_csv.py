@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from reelhouse.sources.csv import scan_movies_csv, scan_ratings_csv, scan_tags_csv
+from reelhouse import schemas
+from reelhouse.sources.csv import read_csv_sources, scan_movies_csv, scan_ratings_csv, scan_tags_csv, write_csv_sources
+from reelhouse.sources.tables import Sources
 
 
 def write(folder: Path, name: str, text: str) -> str:
@@ -55,3 +57,21 @@ def test_events_null_tokens_and_nan(spark, tmp_path):
     texts = [r.tag for r in scan_tags_csv(spark, tags).collect()]
     assert None in texts
     assert sorted(t for t in texts if t is not None) == [" Funny ", "a, b"]
+
+
+def test_written_deliveries_read_back_unaltered(spark, tmp_path):
+    # Made-up texts that a CSV file could damage.
+    texts = ["plain", " outer spaces ", 'say "hi", twice ""', "back\\slash\\", "\\\"", "line\nfeed", "carriage\rreturn", "both\r\nof them",
+             "\ttab", "# no comment", "'single'", "é é", "a,b;c|d", '"', ",", "ends with quote\""]
+    movies = spark.createDataFrame([(i, t, "A|B", 1, 500 - i) for i, t in enumerate([*texts, None])], schemas.MOVIES)
+    tags = spark.createDataFrame([(i, 1, t, 5, 1, None) for i, t in enumerate([*texts, None])], schemas.TAGS)
+    ratings = spark.createDataFrame([(1, 1, 4.25, 5, 1, None), (None, 2, float("nan"), 6, 1, None)], schemas.RATINGS)
+    write_csv_sources(Sources(movies, ratings, tags), str(tmp_path / "one"))
+    back = read_csv_sources(spark, str(tmp_path / "one"), line_end="\n")
+    assert {r.user_id: r.tag for r in back.tags.collect()} == dict(enumerate([*texts, None]))
+    assert [r.title for r in back.movies.orderBy("src_line").collect()] == [None, *reversed(texts)]
+    assert sorted((tuple(r)[:4] for r in back.ratings.collect()), key=str) == [(1, 1, 4.25, 5), (None, 2, None, 6)]
+    write_csv_sources(Sources(movies.where("false"), ratings.where("false"), tags.where("false")), str(tmp_path / "none"))
+    empty = read_csv_sources(spark, str(tmp_path / "none"), line_end="\n")
+    assert not empty.movies.count() and not empty.ratings.count() and not empty.tags.count()
+    assert [p.read_text() for p in (tmp_path / "none" / "tags.csv").glob("*.csv")] == ['"userId","movieId","tag","timestamp"\n']
