@@ -36,7 +36,7 @@ STRETCH_BYTES = 8_192
 # Stretches whose spans are held at a time; spans take many times the memory of the text.
 STRETCHES = 16
 # A worker remembers about this many words, some 100 bytes each, before it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 # Texts whose words are collected at a time.
 GROUP_BYTES = 2_000_000
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
