@@ -36,7 +36,7 @@ STRETCH_BYTES = 8_192
 # Stretches whose spans are held at a time; spans take many times the memory of the text.
 STRETCHES = 16
 # A worker remembers about this many words, some 100 bytes each, before it starts anew.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 250_000
 # Texts whose words are collected at a time.
 GROUP_BYTES = 2_000_000
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
@@ -247,18 +247,23 @@ def align(documents: DataFrame, byte_level: str, pieces: str, text_col: str = "t
 
 
 def linked_tokens(aligned: pa.Array) -> pa.Array:
-    """The last tokens, a and b, of each group of every text."""
-    sides = []
-    for side in "ab":
-        ids, sizes = aligned.field(f"{side}_ids"), aligned.field(f"{side}_sizes")
-        last = np.cumsum(sizes.flatten().to_numpy()) - 1
-        sides.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(pc.list_value_length(sizes))).astype(np.int32), ids.flatten().to_numpy()[last]))
-    return pa.StructArray.from_arrays(sides, ["a", "b"])
+    """The different links of each text, and how often it has each: the last tokens, a and b, of its groups."""
+    a, b = (aligned.field(f"{side}_ids").flatten().to_numpy()[np.cumsum(aligned.field(f"{side}_sizes").flatten().to_numpy()) - 1] for side in "ab")
+    n_texts = len(aligned)
+    text = np.repeat(np.arange(n_texts), np.asarray(pc.list_value_length(aligned.field("a_sizes"))))
+    order = np.lexsort((a, b, text))
+    a, b, text = a[order], b[order], text[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    until = np.searchsorted(text[first], np.arange(n_texts + 1)).astype(np.int32)
+    values = a[first], b[first], np.diff(first, append=len(a)).astype(np.int32)
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(until, v) for v in values], ["a", "b", "n"])
 
 
 def links(aligned: str | Column) -> Column:
-    """The linked tokens of each text, a and b: the last one of either tokenizer in every group."""
-    return F.arrow_udf(linked_tokens, "struct<a array<int>, b array<int>>")(aligned)
+    """The different links of each text as lists a, b and n: both last tokens of a group, and their number of groups."""
+    return F.arrow_udf(linked_tokens, "struct<a array<int>, b array<int>, n array<int>>")(aligned)
 
 
 def _codes(linked: pa.Array) -> np.ndarray:
@@ -282,7 +287,8 @@ def link_counts(documents: DataFrame, links_col: str = "links") -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _parts(batch.column(0)):
-                pairs, n = np.unique(_codes(part), return_counts=True)
+                pairs, place = np.unique(_codes(part), return_inverse=True)
+                n = np.bincount(place, part.field("n").flatten().to_numpy(), len(pairs)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     found = documents.select(links_col).mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -304,7 +310,8 @@ def link_strength(linked: str | Column, counts: DataFrame) -> Column:
         known, n, best = table.value
         at = np.searchsorted(known, _codes(linked))
         until = np.append(0, np.cumsum(pc.list_value_length(linked.field("a"))))
-        sums = [np.diff(np.append(0, np.cumsum(values[at]))[until]) for values in (best, n)]
+        times = linked.field("n").flatten().to_numpy()
+        sums = [np.diff(np.append(0, np.cumsum(values[at] * times))[until]) for values in (best, n)]
         return pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_best", "count_sum"])
 
     @F.arrow_udf("struct<n_best bigint, count_sum bigint>")

@@ -152,7 +152,7 @@ def alignment_summary(aligned: pa.Array) -> pa.Array:
 
 ALIGNMENT_SUMMARY = (
     StructType().add("n_a", "long").add("n_b", "long").add("n_groups", "long").add("groups_sha256", "string")
-    .add("links", StructType().add("a", ArrayType(IntegerType())).add("b", ArrayType(IntegerType()))))
+    .add("links", StructType().add("a", ArrayType(IntegerType())).add("b", ArrayType(IntegerType())).add("n", ArrayType(IntegerType()))))
 
 
 def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -164,5 +164,6 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     found.select(F.col("doc_id").cast("bigint").alias("doc_id"), "aligned.*").write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     strength = alignment.link_strength("links", alignment.link_counts(rows))
+    # Every group gives one link.
     return rows.withColumn("strength", strength).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links.a").cast("bigint").alias("n_links"), "strength.n_best", "strength.count_sum", "groups_sha256")
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "strength.n_best", "strength.count_sum", "groups_sha256")

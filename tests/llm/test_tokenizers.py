@@ -83,7 +83,8 @@ def test_alignment_equals_a_direct_calculation(spark, files):
     assert {(r.a, r.b): r.n for r in counts.collect()} == linked
     best = {b: max(n for (_, other), n in linked.items() if other == b) for _, b in linked}
     for row in links.withColumn("s", alignment.link_strength("links", counts)).collect():
-        numbers = [(linked[p], best[p[1]]) for p in zip(row.links.a, row.links.b)]
+        numbers = [(linked[a, b], best[b]) for a, b, n in zip(row.links.a, row.links.b, row.links.n) for _ in range(n)]
+        assert len(numbers) == len(got[row.n].a_sizes)
         assert tuple(row.s) == (sum(n == most for n, most in numbers), sum(n for n, _ in numbers))
 
 
