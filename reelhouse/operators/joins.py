@@ -5,7 +5,7 @@ A side is broadcast only when an upper bound on its size in bytes is known
 from how the side was built) and under the limit.
 
 Otherwise one key may hold a large part of all events, and would meet in one
-task.  Keys with more events than a partition holds on average are salted: their
+task.  Keys that may have more events than a partition holds on average are salted: their
 events are spread by a hash of the whole row, and their few dimension rows are
 repeated once per salt.  The events are joined once, in one shuffle.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Largest estimated size, in bytes, of a side that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Over how many tasks the events of a frequent key are spread at most.
+MAX_SALTS = 64
 
 
 def bounded_broadcast(df: DataFrame, byte_bound: int | None,
@@ -29,38 +31,54 @@ def bounded_broadcast(df: DataFrame, byte_bound: int | None,
     return df
 
 
+def frequent_keys(events: DataFrame, byte_bounds: dict[str, int | None],
+                  max_bytes: int | None = None) -> dict[str, list]:
+    """Keys that may exceed the mean partition, for each column whose lookup can't be broadcast.
+
+    One pass over the events finds those of all columns, so it belongs before the
+    first of several lookups.  A column has fewer of them than there are partitions.
+    """
+    limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    columns = [c for c, bound in byte_bounds.items() if bound is None or bound > limit]
+    if not columns:
+        return {}
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = events.select(columns).freqItems(columns, max(1 / partitions, 1e-4)).first()
+    return {c: list(found[f"{c}_freqItems"] or []) for c in columns}
+
+
 def lookup_keys(
     events: DataFrame,
     key_map: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
     byte_bound: int | None = None,
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_bytes: int | None = None,
+    frequent: dict[str, list] | None = None,
 ) -> DataFrame:
     """Many-to-one lookup of ``key_map`` columns for each event.
 
     ``key_map`` must hold at most one row per value of ``on``, so the join
-    never multiplies events; a miss leaves nulls with ``how='left'``.
+    never multiplies events; a miss leaves nulls with ``how='left'``.  Before
+    several lookups, ``frequent_keys`` finds the frequent keys of all at once.
     """
-    if byte_bound is not None and byte_bound <= max_bytes:
+    limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    if byte_bound is not None and byte_bound <= limit:
         return events.join(F.broadcast(key_map), on, how)
-    return salted_join(events, key_map, on, how)
+    return salted_join(events, key_map, on, how, (frequent or {}).get(on))
 
 
-def salted_join(events: DataFrame, key_map: DataFrame, on: str, how: str = "left") -> DataFrame:
+def salted_join(events: DataFrame, key_map: DataFrame, on: str, how: str = "left", frequent: list | None = None) -> DataFrame:
     """Join ``events`` to a large ``key_map``, with the events of frequent keys spread over many tasks.
 
-    Fewer keys than partitions can exceed the mean partition, so the list of
-    frequent keys is short.  Counting them is a partial aggregation of one column.
+    Keys that are listed but not frequent do no harm: their row is repeated in vain.
     """
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_key = events.groupBy(on).agg(F.count("*").alias("_n"))
-    total = events.select(on).count()
-    frequent = per_key.where(F.col("_n") > total / partitions).collect()
+    if frequent is None:
+        frequent = frequent_keys(events, {on: None})[on]
     if not frequent:
         return events.join(key_map, on, how)
-    salts = -(-max(r["_n"] for r in frequent) * partitions // total)
-    hot = F.coalesce(F.col(on).isin([r[on] for r in frequent if r[on] is not None]), F.lit(True))
+    salts = min(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    hot = F.coalesce(F.col(on).isin([key for key in frequent if key is not None]), F.lit(True))
     spread = events.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(*events.columns), F.lit(salts))).otherwise(0).cast("int"))
     every = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     return spread.join(key_map.withColumn("_salt", F.explode(every)), [on, "_salt"], how).drop("_salt")
@@ -71,7 +89,7 @@ def star_join(
     dimension: DataFrame,
     key: str,
     byte_bound: int | None = None,
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Inner equi-join of fact rows to the dimension row their key points at."""
     return lookup_keys(fact, dimension, key, "inner", byte_bound, max_bytes)

@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from reelhouse import schemas
 from reelhouse.operators.cleaning import with_event_date
-from reelhouse.operators.joins import lookup_keys
+from reelhouse.operators.joins import frequent_keys, lookup_keys
 from reelhouse.plans.load import concurrently, load_dimensions
 from reelhouse.plans.model import clean, movie_key_map
 from reelhouse.plans.warehouse import STEP_FACTS, Segment, Warehouse, append_facts
@@ -40,11 +40,13 @@ CHUNK = "source string, batch_no int, landed_at timestamp"
 
 def _with_keys(events: DataFrame, wh: Warehouse) -> DataFrame:
     """Events with the keys of all their lookups, null on a miss."""
+    bounds = {column: wh.byte_size(name) for column, name in DIMENSIONS.items() if column in events.columns}
+    frequent = frequent_keys(events, bounds)
     for column, name in DIMENSIONS.items():
-        if column in events.columns:
+        if column in bounds:
             key = schemas.TABLES[name].primary_key
             keys = movie_key_map(wh) if column == "movie_id" else wh.table(name).select(column, key)
-            events = lookup_keys(events, keys, column, "left", wh.byte_size(name))
+            events = lookup_keys(events, keys, column, "left", bounds[column], frequent=frequent)
     return events
 
 

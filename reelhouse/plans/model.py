@@ -21,7 +21,7 @@ from reelhouse.operators.cleaning import (
     fill_missing_movie_fields,
     with_event_date,
 )
-from reelhouse.operators.joins import lookup_keys
+from reelhouse.operators.joins import frequent_keys, lookup_keys
 from reelhouse.operators.keys import keep_resolved
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.tables import Sources
@@ -114,15 +114,22 @@ def movie_key_map(wh: Warehouse) -> DataFrame:
     return rating_genre_keys(wh.table("dim_movie"))
 
 
+def _frequent(events: DataFrame, wh: Warehouse) -> dict[str, list]:
+    """Frequent keys of all lookups of the events, found before the first one."""
+    dimensions = {"user_id": "dim_user", "movie_id": "dim_movie", "date": "dim_date", "tag": "dim_tag"}
+    return frequent_keys(events, {c: wh.byte_size(name) for c, name in dimensions.items() if c in events.columns})
+
+
 def resolve_ratings(clean_ratings: DataFrame, wh: Warehouse) -> DataFrame:
     """Clean ratings with date, user and movie keys; unknown movies dropped."""
     events = with_event_date(clean_ratings.select("user_id", "movie_id", "rating", "ts"))
+    frequent = _frequent(events, wh)
     dates = wh.table("dim_date").select("date", "date_key")
     users = wh.table("dim_user").select("user_id", "user_key")
     movies = movie_key_map(wh)
-    resolved = lookup_keys(events, dates, "date", "left", wh.byte_size("dim_date"))
-    resolved = lookup_keys(resolved, users, "user_id", "left", wh.byte_size("dim_user"))
-    resolved = lookup_keys(resolved, movies, "movie_id", "left", wh.byte_size("dim_movie"))
+    resolved = lookup_keys(events, dates, "date", "left", wh.byte_size("dim_date"), frequent=frequent)
+    resolved = lookup_keys(resolved, users, "user_id", "left", wh.byte_size("dim_user"), frequent=frequent)
+    resolved = lookup_keys(resolved, movies, "movie_id", "left", wh.byte_size("dim_movie"), frequent=frequent)
     # Catalyst turns each left lookup followed by this filter into an inner join.
     resolved = keep_resolved(resolved, ["date_key", "user_key", "movie_key"])
     return resolved.select("date_key", "user_key", "movie_key", "rating")
@@ -136,14 +143,15 @@ def tag_lookups(clean_tags: DataFrame, wh: Warehouse) -> DataFrame:
     ``tag_known`` and ``kept``.
     """
     events = with_event_date(clean_tags)
+    frequent = _frequent(events, wh)
     users = wh.table("dim_user").select("user_id", "user_key")
     movies = movie_key_map(wh)
     dates = wh.table("dim_date").select("date", "date_key")
     tags = wh.table("dim_tag").select("tag", "tag_key")
-    out = lookup_keys(events, users, "user_id", "left", wh.byte_size("dim_user"))
-    out = lookup_keys(out, movies, "movie_id", "left", wh.byte_size("dim_movie"))
-    out = lookup_keys(out, dates, "date", "left", wh.byte_size("dim_date"))
-    out = lookup_keys(out, tags, "tag", "left", wh.byte_size("dim_tag"))
+    out = lookup_keys(events, users, "user_id", "left", wh.byte_size("dim_user"), frequent=frequent)
+    out = lookup_keys(out, movies, "movie_id", "left", wh.byte_size("dim_movie"), frequent=frequent)
+    out = lookup_keys(out, dates, "date", "left", wh.byte_size("dim_date"), frequent=frequent)
+    out = lookup_keys(out, tags, "tag", "left", wh.byte_size("dim_tag"), frequent=frequent)
     flags = {
         "user_known": F.col("user_key").isNotNull(),
         "movie_known": F.col("movie_key").isNotNull(),
@@ -159,13 +167,14 @@ def tag_lookups(clean_tags: DataFrame, wh: Warehouse) -> DataFrame:
 def resolve_tags(clean_tags: DataFrame, wh: Warehouse) -> DataFrame:
     """Clean tags that resolve on user, movie, day and tag, with their keys."""
     events = with_event_date(clean_tags.select("user_id", "movie_id", "tag", "ts"))
+    frequent = _frequent(events, wh)
     users = wh.table("dim_user").select("user_id", "user_key")
     movies = movie_key_map(wh)
     dates = wh.table("dim_date").select("date", "date_key")
     tags = wh.table("dim_tag").select("tag", "tag_key")
-    out = lookup_keys(events, users, "user_id", "left", wh.byte_size("dim_user"))
-    out = lookup_keys(out, movies, "movie_id", "left", wh.byte_size("dim_movie"))
-    out = lookup_keys(out, dates, "date", "left", wh.byte_size("dim_date"))
-    out = lookup_keys(out, tags, "tag", "left", wh.byte_size("dim_tag"))
+    out = lookup_keys(events, users, "user_id", "left", wh.byte_size("dim_user"), frequent=frequent)
+    out = lookup_keys(out, movies, "movie_id", "left", wh.byte_size("dim_movie"), frequent=frequent)
+    out = lookup_keys(out, dates, "date", "left", wh.byte_size("dim_date"), frequent=frequent)
+    out = lookup_keys(out, tags, "tag", "left", wh.byte_size("dim_tag"), frequent=frequent)
     out = keep_resolved(out, ["user_key", "movie_key", "date_key", "tag_key"])
     return out.select("user_key", "movie_key", "date_key", "tag_key")

@@ -72,3 +72,26 @@ def test_frequent_keys_are_salted_and_no_row_is_lost(spark, scratch):
         assert chained.count() == len(rows)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_lookups_without_broadcasts_read_the_events_twice(spark, scratch, monkeypatch):
+    """Once to find the frequent keys of all lookups, and once to join."""
+    from reelhouse.operators import joins
+    from reelhouse.plans.model import clean, resolve_ratings, resolve_tags
+
+    wh = Warehouse.create(spark, f"{scratch}/wh")
+    sources = read_csv_sources(spark, EDGE)
+    full_load(wh, sources)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    counted = F.udf(count, "long").asNondeterministic()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    for events, resolve, name in ((clean(sources).ratings, resolve_ratings, "fact_rating"), (clean(sources).tags, resolve_tags, "fact_tag")):
+        rows, before = events.count(), seen.value
+        resolved = resolve(events.withColumn("user_id", counted("user_id")), wh).collect()
+        assert len(resolved) == wh.row_count(name)
+        assert rows < seen.value - before <= 2 * rows
