@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.common import cleaned, sources
 from reelhouse.operators import cleaning as ops
-from reelhouse.plans import audits, history, model
+from reelhouse.plans import audits, history, model, sessions
 
 
 def scan_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +95,9 @@ def tag_events_with_own_rating(spark: SparkSession, tables_dir: str) -> DataFram
     """Clean tag events with the rating their user had last given the movie by then."""
     rows = cleaned(spark, tables_dir)
     return history.tags_with_own_rating(rows.tags, rows.ratings)
+
+
+def rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ratings and tags grouped into sittings separated by pauses of over half an hour."""
+    c = cleaned(spark, tables_dir)
+    return sessions.rating_sessions(c.ratings, c.tags)
