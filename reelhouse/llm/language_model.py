@@ -6,11 +6,11 @@ customers at tables; the tables are in turn customers of one parent restaurant
 that all contexts share, and the parent draws its dishes evenly from the vocabulary.
 Gibbs sampling seats the customers; probabilities are averaged over samples.
 
-Counts of word pairs, contexts and words are tables joined by hash, so the number of
-restaurants grows with the texts.  Customers are seated given the totals of the sweep
-before, so pairs are independent within a sweep and are spread over all tasks.
-Texts are kept as segments of word numbers, and only the distinct words of a
-segment ask the model for their probabilities.
+Texts are kept as segments of word numbers.  Each segment deals its distinct pairs of
+context and word to cells by hash, so a cell holds an even share of all pairs however
+frequent a word is.  A pair seen once always takes one table; only pairs seen more often
+are seated anew in each sweep, given the totals per context and word of the sweep before.
+Between sweeps only these totals are exchanged.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tokens import NOT_SPACE, mix, text_groups, words
+from reelhouse.llm.tokens import NOT_SPACE, distinct, mix, text_groups, words
 from reelhouse.session import scratch_path, shared_dir
 
 STRENGTH = 1.0
@@ -33,9 +34,19 @@ STRENGTH = 1.0
 SWEEPS, SAMPLES = 5, 4
 # Words in one segment, unless a text is longer.
 SEGMENT_WORDS = 5_000_000
+# Words for each cell of pairs.
+CELL_WORDS = 4_000_000
 END = np.uint64(0xE0D)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data.as_py()), kind)
+
+
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """First row, end row, token hashes (an end after each text) and each text's end, for groups of texts."""
     first, hashes, lengths, size = 0, [], [], 0
@@ -58,37 +69,98 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         learn = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
         for first, end, tokens, ends in _tokens(batch.column(1)):
-            # The end of the text before stands for the start of a text.
-            context = np.append(END, tokens[:-1])
-            key = mix(tokens ^ mix(context ^ END))
-            order = np.argsort(key)
-            key = key[order]
-            new = np.append(True, key[1:] != key[:-1])
-            del key
-            place = np.empty(len(tokens), np.int32)
-            place[order] = np.cumsum(new, dtype=np.int32) - 1
-            one = order[new]
-            del order
+            known, places = np.unique(tokens.view(np.int64), return_inverse=True)
             learned = np.repeat(learn[first:end], np.diff(np.append(0, ends)))
-            counts = np.bincount(place[learned], minlength=len(one)).astype(np.int32)
-            blobs = [ends, place, tokens[one], context[one], counts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().int >> 66]), pa.array([batch.column(0).slice(first, end - first).to_pylist()], pa.list_(pa.int64()))]
-                + [pa.array([b.tobytes()], pa.binary()) for b in blobs],
-                ["segment", "ids", "ends", "places", "w", "u", "n"])
+            counts = np.bincount(places[learned], minlength=len(known))
+            yield pa.RecordBatch.from_pydict({
+                "segment": [uuid.uuid4().int >> 66], "ids": pa.array([batch.column(0).slice(first, end - first).to_pylist()], pa.list_(pa.int64())),
+                "ends": [ends.tobytes()], "learned": [np.packbits(learned).tobytes()], "tokens": [places.astype(np.int32).tobytes()],
+                "words": _lists(known), "counts": _lists(counts)})
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct word and context of a segment."""
-    for batch in batches:
-        for segment, w, u, n in zip(*[c.to_pylist() for c in batch.columns]):
-            w = np.frombuffer(w, np.int64)
-            for a in range(0, len(w), 100_000):
-                part = slice(a, a + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(w[part]), segment)), pa.array(np.arange(len(w), dtype=np.int32)[part]), pa.array(w[part]),
-                     pa.array(np.frombuffer(u, np.int64)[part]), pa.array(np.frombuffer(n, np.int32)[part])],
-                    ["segment", "place", "w", "u", "n"])
+SEGMENT = "segment bigint, ids array<bigint>, ends binary, learned binary, tokens binary, words array<bigint>, counts array<bigint>"
+
+
+def _lists(*values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)]).astype(np.int32), pa.array(np.concatenate(values).astype(np.int64)))
+
+
+def _flat(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """All numbers of a column of lists."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def _pairs(tokens: np.ndarray, known: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's pair, the distinct pairs, their order by cell, and where each cell begins in it.
+
+    A pair is the place of its context in ``known`` times the number of known words, plus the place of its word.
+    """
+    # The end of the text before stands for the start of a text.
+    context = np.append(np.searchsorted(known, END.view(np.int64)), tokens[:-1])
+    pair = context.astype(np.int64) * len(known) + tokens
+    pairs = distinct(pair)
+    u, w = (known[place].view(np.uint64) for place in np.divmod(pairs, len(known)))
+    cell = (mix(u ^ mix(w ^ END)) % np.uint64(cells)).astype(np.int32)
+    order = np.argsort(cell, kind="stable")
+    return pair, pairs, order, np.searchsorted(cell[order], np.arange(cells + 1))
+
+
+def _deal(cells: int):
+    """Rows of a segment's pairs for each cell: the words in use, the pairs' contexts and words among these, and counts."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, segment in enumerate(batch.column("segment").to_pylist()):
+                known = _flat(batch.column("words").slice(i, 1))
+                tokens = np.frombuffer(batch.column("tokens")[i].as_py(), np.int32)
+                learned = np.unpackbits(np.frombuffer(batch.column("learned")[i].as_py(), np.uint8), count=len(tokens)).astype(bool)
+                pair, pairs, order, starts = _pairs(tokens, known, cells)
+                seen = np.sort(pair[learned])
+                counts = np.searchsorted(seen, pairs, "right") - np.searchsorted(seen, pairs)
+                del pair, seen
+                for cell in np.flatnonzero(np.diff(starts)):
+                    own = order[starts[cell]:starts[cell + 1]]
+                    used, places = np.unique(np.concatenate(np.divmod(pairs[own], len(known))), return_inverse=True)
+                    yield pa.RecordBatch.from_pydict({
+                        "cell": [int(cell)], "segment": [segment], "words": [_pack(known[used])],
+                        "pairs": [_pack(places.astype(np.int32))], "counts": [_pack(counts[own].astype(np.int32))]})
+
+    return deal
+
+
+def _merge(rows: pa.Table) -> pa.Table:
+    """Add up a cell's pairs over all segments.
+
+    ``numbers`` tells each segment, in the order it gave its pairs, which were never learned (0), learned once (1)
+    or more often (2 and up, counting through ``u``, ``w`` and ``n``, whose words are in ``members``).
+    """
+    own = [_unpack(data, np.int64) for data in rows["words"]]
+    known = distinct(np.concatenate(own))
+    pairs = []
+    for used, places in zip(own, rows["pairs"]):
+        u, w = np.searchsorted(known, used)[_unpack(places, np.int32)].reshape(2, -1)
+        pairs.append(u * len(known) + w)
+    ends = np.cumsum([len(p) for p in pairs])
+    pairs, place = np.unique(np.concatenate(pairs), return_inverse=True)
+    n = np.bincount(place, np.concatenate([_unpack(c, np.int32) for c in rows["counts"]]), len(pairs)).astype(np.int64)
+    u, w = np.divmod(pairs, len(known))
+    once, often = n == 1, np.flatnonzero(n > 1)
+    number = np.minimum(n, 1).astype(np.int32)
+    number[often] = np.arange(2, len(often) + 2)
+    members = distinct(np.concatenate([u[often], w[often]]))
+    followers, contexts = np.bincount(u[once], minlength=len(known)), np.bincount(w[once], minlength=len(known))
+    single = np.flatnonzero(followers + contexts)
+    return pa.table({
+        "cell": rows["cell"][:1], "segments": _lists(rows["segment"].to_numpy()),
+        "numbers": pa.array([[_pack(part) for part in np.split(number[place], ends[:-1])]], pa.list_(pa.binary())),
+        "members": _lists(known[members]), "u": [_pack(np.searchsorted(members, u[often]).astype(np.int32))],
+        "w": [_pack(np.searchsorted(members, w[often]).astype(np.int32))], "n": [_pack(n[often])], "twice": [int((n == 2).sum())],
+        "single": _lists(known[single]), "followers": _lists(followers[single]), "contexts": _lists(contexts[single])})
+
+
+CELL = ("cell bigint, segments array<bigint>, numbers array<binary>, members array<bigint>, u binary, w binary, n binary, twice bigint, "
+        "single array<bigint>, followers array<bigint>, contexts array<bigint>")
 
 
 def seat(customers: np.ndarray, open_weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -110,111 +182,168 @@ def seat(customers: np.ndarray, open_weight: np.ndarray, discount: float, rng: n
     return tables
 
 
-def _seated(rows: DataFrame, discount: float) -> DataFrame:
-    """Replace column ``weight`` by ``tables``, sampled for the ``n`` customers of each row."""
+def _seat_cell(discount: float, sweep: int):
+    """Seat the customers of a cell's pairs, given ``open`` of their contexts and ``parent`` of their words."""
+
+    def seat_cell(cell: pa.Table, totals: pa.Table) -> pa.Table:
+        u, w, n = (_unpack(cell[c][0], kind) for c, kind in (("u", np.int32), ("w", np.int32), ("n", np.int64)))
+        order = np.argsort(totals["word"].to_numpy())
+        weight = totals["open"].to_numpy()[order][u] * totals["parent"].to_numpy()[order][w]
+        tables = seat(n, weight, discount, np.random.default_rng([sweep, cell["cell"][0].as_py()]))
+        size = len(order)
+        return pa.table({"cell": cell["cell"], "single": cell["members"], "followers": _lists(np.bincount(u, tables, size)),
+                         "contexts": _lists(np.bincount(w, tables, size)), "tables": [_pack(tables.astype(np.int32))]})
+
+    return seat_cell
 
-    def seat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _seat_parent(even: float, discount: float, sweep: int):
+    """Add the ``tables`` of each word's customers in the parent restaurant."""
+
+    def seat_parent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                n, weight = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("n", "weight"))
-                rng = np.random.default_rng(abs(int(batch.column("w")[0].as_py())))
-                kept = [c for c in batch.schema.names if c != "weight"]
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(seat(n, weight, discount, rng))], [*kept, "tables"])
+                customers = batch.column("contexts").to_numpy()
+                rng = np.random.default_rng([sweep, abs(batch.column("word")[0].as_py())])
+                yield batch.append_column("tables", pa.array(seat(customers, np.full(len(customers), even), discount, rng)))
 
-    kept = rows.drop("weight")
-    return rows.mapInArrow(seat_rows, ", ".join([*[f"{f.name} {f.dataType.simpleString()}" for f in kept.schema], "tables bigint"]))
+    return seat_parent
 
 
-class Model(NamedTuple):
-    """What was learned, as tables: ``pairs`` (w, u, own), ``words`` (w, count, parent) and ``contexts`` (u, back_off).
+def _write(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
 
-    The probability of w after u is own + back_off * parent.  A pair never learned has
-    an own part of 0, a context never learned a back_off of 1, a word never learned the parent's ``unknown``.
-    """
 
-    pairs: DataFrame
-    words: DataFrame
-    contexts: DataFrame
-    unknown: float
-    tokens: int
-    vocabulary: int
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a table written by this run that no later step reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
 
+def _totals(rows: DataFrame) -> DataFrame:
+    """Tables of every context (``followers``) and word (``contexts``) in rows of lists."""
+    return rows.select(F.explode(F.arrays_zip("single", "followers", "contexts")).alias("t")).select(
+        F.col("t.single").alias("word"), "t.followers", "t.contexts")
 
-def learn_pairs(counts: DataFrame, strength: float = STRENGTH) -> Model:
-    """Learn from rows (w, u, n): word w followed context u n times."""
-    counts = counts.select("w", "u", F.col("n").cast("bigint").alias("n")).checkpoint()
-    total, once, twice = (int(v or 0) for v in counts.agg(F.sum("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    words = counts.groupBy("w").agg(F.sum("n").alias("count"), (F.sum("n") / F.lit(float(max(1, total)))).alias("parent")).checkpoint()
-    vocabulary = words.count()
+
+def _learn(segments: DataFrame, cells: DataFrame, strength: float) -> tuple[DataFrame, DataFrame, dict]:
+    """Seat all customers.  Returns words (word, count, parent, back_off), samples (cell, tables) and single numbers.
+
+    The probability of a word is its own share in the context plus the context's back_off times the word's parent.
+    """
+    spark = segments.sparkSession
+    counted = segments.select(F.explode(F.arrays_zip("words", "counts")).alias("t")).select(F.col("t.words").alias("word"), F.col("t.counts").alias("count"))
+    nothing = F.lit(0).cast("bigint")
+    words, path = _write(_totals(cells).withColumn("count", nothing).unionByName(
+        counted.where("count > 0").withColumns({"followers": nothing, "contexts": nothing})
+    ).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("count", "followers", "contexts")]), "words")
+    total, vocabulary, once = (int(v or 0) for v in words.agg(F.sum("count"), F.count("*"), F.sum("followers")).first())
+    twice = cells.agg(F.sum("twice")).first()[0] or 0
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    pairs = counts.withColumns({"tables": F.lit(1).cast("bigint"), "sampled": F.lit(0).cast("bigint")})
-    parent_tables, samples, unknown = vocabulary, [], []
+    # Sums over the samples are carried along with each word.
+    words = words.withColumns({"open": strength + discount * F.col("followers"), "parent": F.col("count") / F.lit(float(max(1, total))),
+                               "opens": F.lit(0.0), "parents": F.lit(0.0)})
+    parent_tables, unknown, samples = vocabulary, 0.0, []
     for sweep in range(SWEEPS + SAMPLES):
-        contexts = pairs.groupBy("u").agg((strength + discount * F.sum("tables")).alias("open"))
-        pairs = _seated(pairs.drop("tables").join(contexts, "u").join(words.select("w", "parent"), "w").select(
-            "w", "u", "n", "sampled", (F.col("open") * F.col("parent")).alias("weight")), discount)
-        if sweep >= SWEEPS:
-            pairs = pairs.withColumn("sampled", F.col("sampled") + F.col("tables"))
-        pairs = pairs.checkpoint()
+        asked = cells.select(F.col("cell").alias("cell"), F.explode("members").alias("word")).join(words.select("word", "open", "parent"), "word")
+        seats, seats_path = _write(cells.select("cell", "members", "u", "w", "n").groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(
+            _seat_cell(discount, sweep), "cell bigint, single array<bigint>, followers array<bigint>, contexts array<bigint>, tables binary"), "seats")
+        seated = _totals(seats).select("word", F.col("followers").alias("more_followers"), F.col("contexts").alias("more_contexts"))
+        guests = words.drop("open", "parent").unionByName(seated, allowMissingColumns=True).groupBy("word").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("count", "followers", "contexts", "opens", "parents", "more_followers", "more_contexts")]
+        ).withColumn("customers", F.col("contexts") + F.col("more_contexts"))
         # Tables are the parent's customers.
         even = (strength + discount * parent_tables) / (vocabulary + 1)
-        guests = _seated(pairs.groupBy("w").agg(F.sum("n").alias("count"), F.sum("tables").alias("n")).withColumn("weight", F.lit(even)), discount).checkpoint()
-        customers, parent_tables = (int(v or 0) for v in guests.agg(F.sum("n"), F.sum("tables")).first())
+        guests = guests.mapInArrow(_seat_parent(even, discount, sweep), guests.withColumn("tables", nothing).schema)
+        guests, guests_path = _write(guests, "words")
+        _remove(spark, path)
+        path = guests_path
+        customers, parent_tables = (int(v or 0) for v in guests.agg(F.sum("customers"), F.sum("tables")).first())
         even = (strength + discount * parent_tables) / (vocabulary + 1)
-        words = guests.select("w", "count", ((F.col("n") - discount * F.col("tables") + even) / (strength + customers)).alias("parent"))
+        words = guests.withColumns({
+            "open": strength + discount * (F.col("followers") + F.col("more_followers")),
+            "parent": (F.col("customers") - discount * F.col("tables") + even) / (strength + customers)})
         if sweep >= SWEEPS:
-            samples.append(words)
-            unknown.append(even / (strength + customers))
-    contexts = pairs.groupBy("u").agg(F.sum("n").alias("customers"), (F.sum("sampled") / SAMPLES).alias("mean"))
-    own = (F.col("n") - discount * F.col("sampled") / SAMPLES) / (strength + F.col("customers"))
-    return Model(pairs.join(contexts, "u").select("w", "u", own.alias("own")),
-                 reduce(DataFrame.unionByName, samples).groupBy("w").agg(F.first("count").alias("count"), F.avg("parent").alias("parent")),
-                 contexts.select("u", ((strength + discount * F.col("mean")) / (strength + F.col("customers"))).alias("back_off")),
-                 sum(unknown) / SAMPLES, total, vocabulary)
+            words = words.withColumns({"opens": F.col("opens") + F.col("open"), "parents": F.col("parents") + F.col("parent")})
+            unknown += even / (strength + customers) / SAMPLES
+            samples.append(seats.select("cell", "tables"))
+        else:
+            _remove(spark, seats_path)
+        words = words.select("word", "count", "followers", "contexts", "open", "parent", "opens", "parents")
+    words = words.select("word", "count", (F.col("parents") / SAMPLES).cast("float").alias("parent"),
+                         (F.col("opens") / SAMPLES / (strength + F.col("count"))).cast("float").alias("back_off"))
+    return words, reduce(DataFrame.unionByName, samples), {"total": total, "vocabulary": vocabulary, "unknown": unknown, "discount": discount}
+
+
+def _answer(discount: float):
+    """Each segment's pairs of a cell with their customers less the discounts of their tables, in the order they were given."""
+
+    def answer(cell: pa.Table, samples: pa.Table) -> pa.Table:
+        tables = np.mean([_unpack(t, np.int32) for t in samples["tables"]], axis=0)
+        own = np.concatenate([[0, 1 - discount], _unpack(cell["n"][0], np.int64) - discount * tables]).astype(np.float32)
+        numbers = cell["numbers"].combine_chunks().flatten()
+        return pa.table({"segment": _flat(cell["segments"]), "cell": pa.array([cell["cell"][0].as_py()] * len(numbers), pa.int64()),
+                         "own": pa.array([_pack(own[_unpack(part, np.int32)]) for part in numbers], pa.binary())})
+
+    return answer
 
 
-def _score_segment(words_total: int, vocabulary: int):
-    floor = words_total + 0.1 * (vocabulary + 1)
+def _score_segment(cells: int, strength: float, total: int, vocabulary: int, unknown: float, **_):
+    floor = total + 0.1 * (vocabulary + 1)
 
     def score(segment: pa.Table, found: pa.Table) -> pa.Table:
-        place = found["place"].to_numpy()
-        count, chance = np.zeros(len(place)), np.zeros(len(place))
-        count[place], chance[place] = found["count"].to_numpy(), np.log10(found["p"].to_numpy().astype(float))
-        ids, ends, places = (segment[c][0].as_py() for c in ("ids", "ends", "places"))
-        ends, places = np.frombuffer(ends, np.int64), np.frombuffer(places, np.int32)
+        known = _flat(segment["words"])
+        tokens, ends = (np.frombuffer(segment[c][0].as_py(), kind) for c, kind in (("tokens", np.int32), ("ends", np.int64)))
+        answers = found.filter(pc.is_valid(found["own"])).sort_by("cell")
+        words = found.filter(pc.is_valid(found["word"]))
+        place = np.searchsorted(known, words["word"].to_numpy())
+        count, parent, back_off = np.zeros(len(known)), np.full(len(known), unknown), np.ones(len(known))
+        for values, name in ((count, "count"), (parent, "parent"), (back_off, "back_off")):
+            values[place] = words[name].to_numpy()
+        pair, pairs, order, _ = _pairs(tokens, known, cells)
+        own = np.empty(len(pairs))
+        own[order] = np.concatenate([_unpack(part, np.float32) for part in answers["own"]])
+        u, w = np.divmod(pairs, len(known))
+        chance = np.log10(own / (strength + count[u]) + back_off[u] * parent[w])
         starts = np.append(0, ends[:-1])
 
         def sums(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values[places], starts)
+            return np.add.reduceat(values, starts)
 
-        return pa.table({"id": pa.array(ids, pa.int64()), "n_tokens": ends - starts, "n_known": sums((count > 0).astype(np.int64)),
-                         "base_score": sums(np.log10((count + 0.1) / floor)), "score": sums(chance)})
+        return pa.table({"id": segment["ids"].combine_chunks().flatten(), "n_tokens": ends - starts,
+                         "n_known": sums((count > 0).astype(np.int64)[tokens]), "base_score": sums(np.log10((count + 0.1) / floor)[tokens]),
+                         "score": sums(chance[np.searchsorted(pairs, pair)])})
 
     return score
 
 
 def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                strength: float = STRENGTH) -> DataFrame:
+                strength: float = STRENGTH, cell_words: int = CELL_WORDS) -> DataFrame:
     """Score every whole text with a model learned from all texts where ``learn`` is true.
 
     Returns (id, n_tokens, n_known, train_tokens, base_score, score).  Tokens are the
     white-space separated words, lower-cased in A-Z, and one end per text; null counts
-    as an empty text.  ``score`` is the log10 probability of the text, where all
-    words never learned are one; ``base_score`` that of smoothed word counts.
-    With nothing to learn from, all words are unknown and certain.
+    as an empty text, and repeated rows are each learned and scored.  ``score`` is the
+    log10 probability of the text, where all words never learned are one;
+    ``base_score`` that of smoothed word counts.  With nothing to learn from, all words
+    are unknown and certain.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
     shared_dir(spark)
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    path = scratch_path(spark, "text-segments")
-    texts.mapInArrow(_segments, "segment bigint, ids array<bigint>, ends binary, places binary, w binary, u binary, n binary"
-                     ).write.option("compression", "zstd").parquet(path)
-    segments = spark.read.parquet(path)
-    asked = segments.select("segment", "w", "u", "n").mapInArrow(_distinct_words, "segment bigint, place int, w bigint, u bigint, n int")
-    model = learn_pairs(asked.where("n > 0").groupBy("w", "u").agg(F.sum("n").alias("n")), strength)
-    answers = asked.drop("n").join(model.pairs, ["w", "u"], "left").join(model.words, "w", "left").join(model.contexts, "u", "left").select(
-        "segment", "place", F.coalesce("count", F.lit(0)).alias("count"),
-        (F.coalesce("own", F.lit(0.0)) + F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(model.unknown))).cast("float").alias("p"))
-    scored = segments.select("segment", "ids", "ends", "places").groupBy("segment").cogroup(answers.groupBy("segment")).applyInArrow(
-        _score_segment(model.tokens, model.vocabulary), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
+    segments, _ = _write(texts.mapInArrow(_segments, SEGMENT), "text-segments")
+    size = segments.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    n_cells = 1 + size // 4 // cell_words
+    dealt = segments.select("segment", "words", "tokens", "learned").mapInArrow(
+        _deal(n_cells), "cell bigint, segment bigint, words binary, pairs binary, counts binary")
+    cells, _ = _write(dealt.groupBy("cell").applyInArrow(_merge, CELL), "pair-cells")
+    words, samples, numbers = _learn(segments, cells, strength)
+    answers = cells.select("cell", "segments", "numbers", "n").groupBy("cell").cogroup(samples.groupBy("cell")).applyInArrow(
+        _answer(numbers["discount"]), "segment bigint, cell bigint, own binary")
+    known = segments.select("segment", F.explode("words").alias("word")).join(words, "word")
+    scored = segments.select("segment", "ids", "ends", "tokens", "words").groupBy("segment").cogroup(
+        answers.unionByName(known, allowMissingColumns=True).groupBy("segment")).applyInArrow(
+        _score_segment(n_cells, strength, **numbers), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(numbers["total"]).cast("bigint"))

@@ -167,15 +167,20 @@ def test_language_model_counts_and_adds_up(spark):
 
 
 def test_probabilities_sum_to_one_after_every_word(spark):
+    """Scores of all texts of up to two words give the matrix of next-word probabilities, but for a change of scale.
+
+    Its largest eigenvalue is 1 exactly if the probabilities after every word sum to 1.
+    """
     rng = random.Random(6)
-    counts = {(w, u): rng.choice([1, 1, 2, 5, 40]) for u in range(60) for w in rng.sample(range(50), 8)}
-    model = language_model.learn_pairs(spark.createDataFrame([(w, u, n) for (w, u), n in counts.items()], "w long, u long, n long"))
-    own, back_off = {(r.w, r.u): r.own for r in model.pairs.collect()}, {r.u: r.back_off for r in model.contexts.collect()}
-    parent = {r.w: r.parent for r in model.words.collect()}
-    assert own.keys() == counts.keys() and len(back_off) == 60
-    assert sum(parent.values()) + model.unknown == pytest.approx(1)
-    for u in back_off:
-        assert sum(own.get((w, u), 0) + back_off[u] * p for w, p in parent.items()) + back_off[u] * model.unknown == pytest.approx(1)
+    names = [f"w{i}" for i in range(12)] + ["never"]
+    texts = [" ".join(rng.choices(names[:12], weights=range(1, 13), k=rng.randint(0, 30))) for _ in range(60)]
+    asked = ["", *names, *[f"{a} {b}" for a in names for b in names]]
+    rows = spark.createDataFrame([(i - 1000, t) for i, t in enumerate(texts)] + list(enumerate(asked)), "doc_id long, text string")
+    for cell_words in (10**6, 100):
+        scored = {r.id: 10**r.score for r in language_model.score_texts(rows, F.col("doc_id") < 0, cell_words=cell_words).collect()}
+        chance = {t: scored[i] for i, t in enumerate(asked)}
+        after = np.array([[chance[f"{a} {b}"] / chance[a] for b in names] + [1] for a in names] + [[chance[b] for b in names] + [chance[""]]])
+        assert max(abs(np.linalg.eigvals(after))) == pytest.approx(1, abs=1e-5)
 
 
 def test_rare_words_predict_the_next_word(spark):
