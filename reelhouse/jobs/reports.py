@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.common import loaded_warehouse
-from reelhouse.plans import audience
+from reelhouse.plans import audience, audience_size
 from reelhouse.plans import reports as r
+from reelhouse.session import scratch_path
 
 
 def top_rated_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,3 +137,11 @@ def approx_taggers_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_audience_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of often-rated movies whose raters are largely the same people."""
     return audience.shared_audiences(audience.audiences(loaded_warehouse(spark, tables_dir)))
+
+
+def raters_in_any_period(spark: SparkSession, tables_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Estimated distinct raters of each period, by default of all runs of calendar years, from stored daily summaries."""
+    path = scratch_path(spark, "daily-raters")
+    audience_size.daily_raters(loaded_warehouse(spark, tables_dir)).write.parquet(path)
+    summaries = spark.read.parquet(path)
+    return audience_size.raters_in_periods(summaries, audience_size.calendar_years(summaries) if periods is None else periods)
