@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.common import loaded_warehouse
-from reelhouse.plans import audience, audience_size
+from reelhouse.plans import audience, audience_size, bursts
 from reelhouse.plans import reports as r
 from reelhouse.session import scratch_path
 
@@ -145,3 +145,8 @@ def raters_in_any_period(spark: SparkSession, tables_dir: str, periods: DataFram
     audience_size.daily_raters(loaded_warehouse(spark, tables_dir)).write.parquet(path)
     summaries = spark.read.parquet(path)
     return audience_size.raters_in_periods(summaries, audience_size.calendar_years(summaries) if periods is None else periods)
+
+
+def rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period in which each movie drew far more of all ratings than usual."""
+    return bursts.rating_bursts(loaded_warehouse(spark, tables_dir))
