@@ -159,8 +159,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
     targets = token_targets(sizes, weights, share, max_copies).checkpoint()
     copies = whole_copies(balance(counts, targets.drop("source_size"), max_copies), max_copies).checkpoint()
     plan = (_cutoffs(sized, copies).join(targets.select("source", "source_size"), "source")
-            .select(F.col("source").alias("_source"), "size", "source_size", "target", "whole", "_cutoff").checkpoint())
+            .select(F.col("source").alias("_source"), "size", "source_size", "target", F.col("whole").alias("_whole"), "_cutoff").checkpoint())
     more = F.coalesce((F.col("_draw") <= F.col("_cutoff")).cast("int"), F.lit(0))
-    taken = F.when(F.col("size") > 0, F.col("whole") + more).otherwise(1).cast("int")
+    taken = F.when(F.col("size") > 0, F.col("_whole") + more).otherwise(1).cast("int")
     return keyed.join(plan, ["_source", "size"]).select(
         *[keyed[c] for c in documents.columns], "size", "source_size", "target", taken.alias("copies"))

@@ -194,12 +194,15 @@ def test_pipeline_stages_keep_columns_and_odd_rows(spark, scratch):
     rows = [(i, f"text number {i} " + "word%d " % (i % 7) * (i % 30), "en", f"s{i % 3}", i) for i in range(60)]
     rows += [(60, None, None, None, None), (61, "", "en", "s1", 0), (None, "a text without id", "en", "s1", 5), (3, rows[3][1], "en", "s0", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # Own columns whose names the stages use for something else.
+    docs = docs.withColumns({"key": F.lit("own key"), "whole": F.lit("own whole")})
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([("x", "text number 7")], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
         kept = stage(spark, docs, scratch)
-        assert kept.columns[:5] == docs.columns, name
+        assert kept.columns[:7] == docs.columns, name
+        assert {tuple(r) for r in kept.select("key", "whole").collect()} == {("own key", "own whole")}, name
         assert stage(spark, docs.where("false"), scratch).count() == 0, name
     deduplicated = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
     assert deduplicated.where("doc_id = 3").count() == 1
