@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of the benchmark."""
-    found = decontaminate.contamination(docs, table(spark, tables_dir, "benchmark")).where("n_hit > 0").select("key")
-    return docs.withColumn("key", decontaminate.row_key()).join(found, "key", "left_anti").select(*docs.columns)
+    found = decontaminate.contamination(docs, table(spark, tables_dir, "benchmark")).where("n_hit > 0").select(F.col("key").alias("_hit"))
+    return docs.join(found, decontaminate.row_key() == F.col("_hit"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
