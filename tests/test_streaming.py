@@ -150,3 +150,28 @@ def test_two_streams_into_one_warehouse_store_both(spark, scratch):
         stream = spark.readStream.schema(landed.schema).parquet(f"{scratch}/landed-{user}")
         start_rating_ingest(wh, stream, f"{scratch}/progress-{user}").awaitTermination()
     assert wh.row_count("fact_rating") == 2
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    """Taken a few at a time, many small landing files would each pay for a micro-batch."""
+    landing, seen = Path(scratch) / "landing", []
+    spark.range(150).selectExpr("id AS user_id", "1L AS movie_id", "4.0D AS rating", "0L AS ts", "1 AS batch_no",
+                                "timestamp_seconds(id) AS landed_at").repartition(150, "user_id").write.option(
+        "maxRecordsPerFile", 1).parquet(str(landing))
+    stream = stream_ratings(spark, str(landing))
+    stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option(
+        "checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert seen == [150]
+
+
+def test_days_close_by_landing_chunk_whatever_the_micro_batch(spark, scratch, catalogue):
+    landing = Path(scratch) / "landing"
+    land(spark, landing, RATING_CHUNKS, schemas.RATINGS, 0, 4)
+    got = []
+    for files in (1, 3, None):
+        out = f"{scratch}/out-{files}"
+        counts.start_late_ratings_per_day(stream_ratings(spark, str(landing), files), catalogue.select("movie_id"), out,
+                                          f"{scratch}/ckpt-{files}", lateness="100 days").awaitTermination()
+        got.append({r.date: r.n_ratings for r in latest_per_key(spark, out, ["date"], ["n_ratings"]).collect()})
+    # The ratings of 2000-01-04 land after their day has closed.
+    assert got[0] == got[1] == got[2] and datetime.date(2000, 1, 4) not in got[0]
