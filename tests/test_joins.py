@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -40,6 +41,24 @@ def test_broadcast_only_under_the_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_a_side_of_unknown_size_is_never_broadcast(spark):
+    events = spark.range(100).select((F.col("id") % 10).alias("k"))
+    keys = spark.range(10).select(F.col("id").alias("k"), (F.col("id") + 100).alias("key"))
+    unknown = lookup_keys(events, keys, "k", "left", byte_bound=None)
+    assert unknown.count() == 100
+    assert "BroadcastHashJoin" not in plan_of(unknown)
+
+
+def test_days_are_looked_up_by_number(spark):
+    days = [date(2021, 3, 1), date(1969, 12, 31), None, date(2021, 3, 1), date(2022, 1, 1)]
+    events = spark.createDataFrame(list(enumerate(days)), "id long, date date")
+    keys = spark.createDataFrame([(days[0], 1), (days[1], 2)], "date date, date_key long")
+    found = lookup_keys(events, keys, "date", "left", byte_bound=32)
+    assert found.columns == ["id", "date", "date_key"]
+    assert sorted(map(tuple, found.collect())) == [(i, day, key) for i, (day, key) in enumerate(zip(days, [1, 2, None, 1, None]))]
+    assert "as bigint" in plan_of(found).split("BroadcastExchange")[1].split("\n")[0]
+
+
 def test_recorded_size_bounds_the_text(spark, scratch):
     wh = Warehouse.create(spark, f"{scratch}/wh")
     full_load(wh, read_csv_sources(spark, EDGE))
