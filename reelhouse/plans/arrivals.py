@@ -40,7 +40,7 @@ CHUNK = "source string, batch_no int, landed_at timestamp"
 
 def _with_keys(events: DataFrame, wh: Warehouse) -> DataFrame:
     """Events with the keys of all their lookups, null on a miss."""
-    bounds = {column: wh.byte_size(name) for column, name in DIMENSIONS.items() if column in events.columns}
+    bounds = {column: wh.lookup_size(name) for column, name in DIMENSIONS.items() if column in events.columns}
     frequent = frequent_keys(events, bounds)
     for column, name in DIMENSIONS.items():
         if column in bounds:
@@ -96,7 +96,7 @@ def _retried(events: DataFrame, wh: Warehouse, since: str | None) -> DataFrame:
     for column in AWAITED:
         keys = _new_keys(wh, column, since)
         if keys is not None:
-            found = lookup_keys(events, keys.withColumn("_found", F.lit(True)), column, "left", wh.byte_size(DIMENSIONS[column]))
+            found = lookup_keys(events, keys.withColumn("_found", F.lit(True)), column, "left", wh.lookup_size(DIMENSIONS[column]))
             events = found.withColumn(f"no_{column}", F.col(f"no_{column}") & F.col("_found").isNull()).drop("_found")
     return events
 
