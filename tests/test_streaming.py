@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.landing import stream_ratings, stream_tags
+from reelhouse.sources.tables import Sources
 from reelhouse.streaming import counts, ingest
 from reelhouse.streaming.epochs import epoch_writer, latest_epoch, latest_per_key
 
@@ -175,3 +176,12 @@ def test_days_close_by_landing_chunk_whatever_the_micro_batch(spark, scratch, ca
         got.append({r.date: r.n_ratings for r in latest_per_key(spark, out, ["date"], ["n_ratings"]).collect()})
     # The ratings of 2000-01-04 land after their day has closed.
     assert got[0] == got[1] == got[2] and datetime.date(2000, 1, 4) not in got[0]
+
+
+def test_rating_events_alone_leave_nothing_to_plan_for_the_other_tables(spark):
+    ratings = spark.createDataFrame([(1, 1, 4.0, 1, 1, None)], schemas.RATINGS)
+    alone = Sources.only_ratings(ratings)
+    for name, rows in (("movies", alone.movies), ("tags", alone.tags)):
+        plan = rows.groupBy(*rows.columns).count()._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.startswith("LocalRelation <empty>"), name
+    assert alone.movies.dtypes == spark.createDataFrame([], schemas.MOVIES).dtypes
