@@ -185,3 +185,14 @@ def test_rating_events_alone_leave_nothing_to_plan_for_the_other_tables(spark):
         plan = rows.groupBy(*rows.columns).count()._jdf.queryExecution().optimizedPlan().toString()
         assert plan.startswith("LocalRelation <empty>"), name
     assert alone.movies.dtypes == spark.createDataFrame([], schemas.MOVIES).dtypes
+
+
+def test_distinct_ratings_keep_the_earliest_arrival_of_all_micro_batches(spark, scratch):
+    out = f"{scratch}/firsts"
+    write = epoch_writer(out)
+    columns = "user_id long, movie_id long, rating double, ts long, first_landed_at timestamp, first_batch int"
+    early, late = datetime.datetime(2020, 1, 1), datetime.datetime(2021, 1, 1)
+    write(spark.createDataFrame([(1, 1, 4.0, 1, late, 3), (2, 1, 4.0, 1, late, 3)], columns), 0)
+    write(spark.createDataFrame([(1, 1, 4.0, 1, early, 2)], columns), 1)
+    got = {(r.user_id, r.first_landed_at, r.first_batch) for r in counts.distinct_ratings(spark, out).collect()}
+    assert got == {(1, early, 2), (2, late, 3)}
