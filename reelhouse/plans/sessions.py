@@ -9,7 +9,13 @@ DAY_SECONDS = 86_400
 
 
 def _merged(sittings: DataFrame, keys: list[str], pause: int) -> DataFrame:
-    """Join rows of (keys, start_ts, end_ts, n_ratings, n_tags) that begin within ``pause`` seconds of the one before."""
+    """Join rows of (keys, start_ts, end_ts, n_ratings, n_tags) that begin within ``pause`` seconds of the one before.
+
+    Sorting and numbering take several times the memory of the rows, so these are dealt
+    to all shuffle partitions, which Spark would otherwise merge by their compressed size.
+    """
+    partitions = int(sittings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sittings = sittings.repartition(partitions, *keys)
     in_order = Window.partitionBy(*keys).orderBy("start_ts")
     begins = F.coalesce(F.col("start_ts") - F.lag("end_ts").over(in_order) > pause, F.lit(True))
     numbered = sittings.withColumn("_begins", begins.cast("int")).withColumn("_sitting", F.sum("_begins").over(in_order))
