@@ -55,3 +55,9 @@ def test_tag_mean_joins_aggregates_not_events(wh):
     text = plan(reports.tag_average_rating(wh))
     # Both facts are aggregated on movie_key before they meet.
     assert len(re.findall(r"HashAggregate\(keys=\[(tag_key#\d+L, )?movie_key#\d+L", text)) >= 2
+
+
+def test_genre_profile_groups_ratings_by_genre_only(wh):
+    text = plan(reports.user_genre_profile(wh))
+    assert re.search(r"HashAggregate\(keys=\[user_key#\d+L, genre#\d+\]", text)
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*movie_key#", text)
