@@ -92,6 +92,23 @@ def test_ratings_per_year_counts_each_row_once(spark, scratch, catalogue):
     assert got == [(2000, 6), (2001, 1), (2002, 1), (2004, 1)]
 
 
+def test_yearly_counts_keep_no_state_per_partition_and_survive_a_replay(spark, scratch, catalogue):
+    landing, ckpt, out = Path(scratch) / "landing", Path(scratch) / "ckpt", f"{scratch}/out"
+
+    def run():
+        counts.start_ratings_per_year(stream_ratings(spark, str(landing), 1), catalogue.select("movie_id"), out, str(ckpt)).awaitTermination()
+        return {r.year: r.n_ratings for r in latest_epoch(spark, out).collect()}
+
+    land(spark, landing, RATING_CHUNKS, schemas.RATINGS, 0, 3)
+    first = run()
+    assert first == {2000: 5, 2001: 1, 2002: 1}
+    assert not list((ckpt / "state").glob("*/*"))
+    # Without its commit, the last micro-batch counts as stopped half-way and runs again.
+    for commit in (ckpt / "commits").glob("*2*"):
+        commit.unlink()
+    assert run() == first
+
+
 def test_top_tags_are_exact_texts(spark, scratch):
     landing, out = Path(scratch) / "landing", f"{scratch}/out"
     run_in_two_waves(spark, landing, TAG_CHUNKS, schemas.TAGS,
